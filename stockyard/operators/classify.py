@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sector_model(train: DataFrame, features: int = 1 << 18):
+def sector_model(train: DataFrame, features: int = 1 << 16):
     """Fit word TF-IDF + multinomial logistic regression on (about, sector) rows.
 
     Each L-BFGS iteration is one distributed aggregation of gradients over
@@ -21,7 +21,7 @@ def sector_model(train: DataFrame, features: int = 1 << 18):
         RegexTokenizer(inputCol="about", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30,
                            family="multinomial"),
     ])
     return pipeline.fit(train)

@@ -1,42 +1,91 @@
-"""Near-duplicate company descriptions with MinHash locality-sensitive hashing."""
+"""Near-duplicate company descriptions with banded MinHash.
+
+Descriptions are compared as sets of 3-word shingles. Each text gets a
+MinHash signature computed with native ``xxhash64`` (one seed per hash
+function); the signature is cut into bands of ``rows_per_band`` values, and
+two texts become candidates when any whole band agrees. A pair with Jaccard
+similarity J is a candidate with probability 1 - (1 - J^r)^b, which is near 1
+for near-copies and small for texts that merely share boilerplate. Each
+candidate's Jaccard similarity is then computed exactly on the shingle sets.
+
+Texts with identical shingle sets are collapsed to one representative before
+the band join, so a description copied many times adds one row to the
+candidate search, not a block of pairs; the copies are paired afterwards, as
+the report lists every pair.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 3
+BANDS = 12
+ROWS_PER_BAND = 8
 
 
 def word_shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Distinct n-word sequences of a lower-cased text split at white space;
-    a text of fewer than n words is one shingle, itself."""
+    """Distinct 3-word sequences of a lower-cased text split at white space;
+    a text of fewer than 3 words is one shingle, itself.
+
+    The word array is shifted and zipped with itself, so the work is linear
+    in the length of the text."""
+    if n != 3:
+        raise ValueError("shingles are three words long")
     words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
-    grams = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0))),
-        lambda i: F.array_join(F.slice(words, i + 1, n), " "),
-    )
+    pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    triples = F.zip_with(pairs, F.slice(words, 3, 1 << 30), lambda ab, c: F.concat(ab, F.lit(" "), c))
+    grams = F.filter(triples, lambda g: g.isNotNull())
     return F.array_distinct(F.when(F.size(words) < n, F.array(F.array_join(words, " "))).otherwise(grams))
 
 
-def near_duplicates(docs: DataFrame, min_similarity: float = 0.7, hash_tables: int = 8,
-                    features: int = 1 << 24) -> DataFrame:
-    """Pairs (stock_a < stock_b) whose shingle sets have Jaccard similarity of
-    at least ``min_similarity``.
+def band_buckets(reps: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """(text_key, band, bucket) for every band of every text's MinHash signature.
 
-    Shingles are hashed into a sparse binary vector, MinHash with several
-    hash tables proposes candidate pairs through an equi-join on hash
-    buckets, and Spark computes each candidate's Jaccard distance exactly on
-    the vectors; candidates below the threshold are dropped.
+    Shingles are exploded to rows, each hashed with ``bands * rows_per_band``
+    seeds, and the minimum per (text, seed) is an ordinary aggregation with
+    map-side combining; a band's bucket hashes its ``rows_per_band`` minima.
     """
-    shingled = docs.select("stock_id", word_shingles(F.col("about")).alias("shingles"))
-    tf = HashingTF(inputCol="shingles", outputCol="features", numFeatures=features, binary=True)
-    vec = tf.transform(shingled)
-    model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=hash_tables, seed=17).fit(vec)
-    pairs = model.approxSimilarityJoin(vec, vec, 1.0 - min_similarity, distCol="distance")
-    return pairs.select(
-        F.col("datasetA.stock_id").alias("stock_a"),
-        F.col("datasetB.stock_id").alias("stock_b"),
-        (1.0 - F.col("distance")).alias("est_similarity"),
-    ).filter(F.col("stock_a") < F.col("stock_b"))
+    n = bands * rows_per_band
+    seeds = F.array(*[F.lit(i) for i in range(n)])
+    hashed = reps.select("text_key", F.explode("shingles").alias("s")).select(
+        "text_key", F.posexplode(F.transform(seeds, lambda seed: F.xxhash64(F.col("s"), seed))).alias("i", "h")
+    )
+    sig = hashed.groupBy("text_key", "i").agg(F.min("h").alias("h"))
+    return sig.groupBy("text_key", (F.col("i") / rows_per_band).cast("int").alias("band")).agg(
+        F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "h")))).alias("bucket")
+    )
+
+
+def near_duplicates(docs: DataFrame, min_similarity: float = 0.7, bands: int = BANDS,
+                    rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
+    """Pairs (stock_a < stock_b) of (stock_id, about) rows whose shingle sets
+    have Jaccard similarity of at least ``min_similarity``, with that similarity."""
+    shingled = docs.select("stock_id", word_shingles(F.col("about")).alias("shingles")).withColumn(
+        "text_key", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)
+    )
+    reps = shingled.groupBy("text_key").agg(F.first("shingles").alias("shingles"))
+    banded = band_buckets(reps, bands, rows_per_band)
+    a, b = banded.alias("a"), banded.alias("b")
+    candidates = (
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+               & (F.col("a.text_key") < F.col("b.text_key")))
+        .select(F.col("a.text_key").alias("ka"), F.col("b.text_key").alias("kb"))
+        .distinct()
+    )
+    sa = reps.select(F.col("text_key").alias("ka"), F.col("shingles").alias("sa"))
+    sb = reps.select(F.col("text_key").alias("kb"), F.col("shingles").alias("sb"))
+    scored = candidates.join(sa, "ka").join(sb, "kb").select(
+        "ka", "kb",
+        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("j"),
+    ).filter(F.col("j") >= min_similarity)
+    members = shingled.select("text_key", "stock_id")
+    ma = members.select(F.col("text_key").alias("ka"), F.col("stock_id").alias("ia"))
+    mb = members.select(F.col("text_key").alias("kb"), F.col("stock_id").alias("ib"))
+    across = scored.join(ma, "ka").join(mb, "kb").select(
+        F.least("ia", "ib").alias("stock_a"), F.greatest("ia", "ib").alias("stock_b"), F.col("j").alias("est_similarity")
+    )
+    copies = ma.join(mb, F.col("ka") == F.col("kb")).filter(F.col("ia") < F.col("ib")).select(
+        F.col("ia").alias("stock_a"), F.col("ib").alias("stock_b"), F.lit(1.0).alias("est_similarity")
+    )
+    return across.unionByName(copies)
