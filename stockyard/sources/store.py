@@ -8,6 +8,7 @@ job killed mid-write leaves nothing a reader would pick up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_output_dir
 
@@ -46,3 +47,47 @@ def write_lines(df: DataFrame, column: str, path: str) -> None:
     Part files follow the DataFrame's order, so reading them in name order
     gives the records in order."""
     df.select(column).write.mode("overwrite").text(path)
+
+
+class BatchLog:
+    """An append-only table written one micro-batch slice at a time.
+
+    Slice ``n`` lives in ``<root>/batch_id=<n>/attempt=<k>``. A slice is
+    written once: when a micro-batch is replayed after a failure, a committed
+    slice is kept as it is, and a slice left half-written (only Spark's hidden
+    temporary files) is written again under the next attempt. Readers see
+    committed files only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = 0
+        while True:
+            path = f"{self.root}/batch_id={batch_id}/attempt={attempt}"
+            if not exists(self.spark, path):
+                df.write.mode("errorifexists").parquet(path)
+                return
+            if is_committed(self.spark, path):
+                return
+            attempt += 1
+
+    def read(self, schema: str | None = None) -> DataFrame | None:
+        if not exists(self.spark, self.root):
+            return None
+        reader = self.spark.read.option("basePath", self.root)
+        return reader.parquet(f"{self.root}/batch_id=*/attempt=*")
+
+    def latest_per_key(self, keys: list[str]) -> DataFrame | None:
+        """Rows of the newest slice that holds each key."""
+        log = self.read()
+        if log is None:
+            return None
+        newest = log.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
+        return (
+            log.join(newest, keys)
+            .filter(F.col("batch_id") == F.col("_newest"))
+            .drop("_newest", "batch_id", "attempt")
+        )
