@@ -80,3 +80,28 @@ def endpoint_yield_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct valid hosts per protocol (HyperLogLog++)."""
     return ep.approx_distinct_hosts(Tables(spark, data_dir).endpoint_docs)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+_ENTRIES = """
+(SELECT list_name, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS entry
+ FROM (SELECT DISTINCT list_name, line_no, line FROM proxy_lines))
+"""
+
+PROXY_LIST_ENTRIES_SQL = f"""
+SELECT list_name, line_no, entry FROM {_ENTRIES} WHERE entry <> ''
+"""
+
+VALID_ENDPOINTS_SQL = f"""
+SELECT list_name, line_no, entry AS endpoint,
+       regexp_full_match(entry, '[0-9]{{1,3}}(\\.[0-9]{{1,3}}){{3}}(:[0-9]{{1,5}})?') AS valid
+FROM {_ENTRIES} WHERE entry <> ''
+"""
+
+FIRST_PER_HOST_SQL = f"""
+SELECT list_name, line_no, entry AS endpoint FROM (
+  SELECT *, row_number() OVER (PARTITION BY list_name, split_part(entry, ':', 1) ORDER BY line_no) AS rn
+  FROM {_ENTRIES} WHERE entry <> '')
+WHERE rn = 1
+"""

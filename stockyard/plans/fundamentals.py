@@ -268,3 +268,12 @@ class FundamentalsReplay:
 def replay_fundamentals(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Rebuild facts from pages saved in the last 30 days and merge them."""
     return FundamentalsReplay(spark, data_dir, as_of).run()
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+FUNDAMENTALS_LONG_SQL = """
+SELECT stock_id, year, metric, value
+FROM (UNPIVOT (SELECT DISTINCT * FROM yearly_financials)
+      ON COLUMNS(* EXCLUDE (stock_id, year)) INTO NAME metric VALUE value)
+"""

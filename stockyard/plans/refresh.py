@@ -55,3 +55,47 @@ def stocks_without_sector(spark: SparkSession, data_dir: str, index_id: int = IN
         .stock_master.filter((F.col("index_id") == index_id) & F.col("sector").isNull())
         .select("stock_id", "symbol", "name")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default
+# parameters: index 1, clock 2027-01-06 12:00:00.
+
+STALE_STOCKS_SQL = """
+SELECT s.stock_id, s.symbol, s.sector
+FROM stock_master s LEFT JOIN page_snapshots p ON p.stock_id = s.stock_id
+WHERE s.index_id = 1
+  AND (p.stock_id IS NULL
+       OR (p.modifiedon IS NOT NULL
+           AND CAST(p.modifiedon AS TIMESTAMP) < TIMESTAMP '2027-01-06 12:00:00' - INTERVAL 15 DAY))
+"""
+
+PAGE_COVERAGE_BY_INDEX_SQL = """
+WITH j AS (
+  SELECT s.index_id, p.stock_id AS page_id, p.modifiedon
+  FROM stock_master s LEFT JOIN page_snapshots p ON p.stock_id = s.stock_id)
+SELECT index_id,
+       count(*) AS n_stocks,
+       count(*) FILTER (WHERE page_id IS NULL) AS n_never,
+       count(*) FILTER (WHERE page_id IS NOT NULL AND modifiedon IS NULL) AS n_undated,
+       count(*) FILTER (WHERE CAST(modifiedon AS TIMESTAMP) < TIMESTAMP '2027-01-06 12:00:00' - INTERVAL 15 DAY) AS n_stale,
+       count(*) FILTER (WHERE CAST(modifiedon AS TIMESTAMP) >= TIMESTAMP '2027-01-06 12:00:00' - INTERVAL 15 DAY) AS n_fresh
+FROM j GROUP BY index_id
+"""
+
+RECENT_PAGES_SQL = """
+SELECT stock_id, html, modifiedon FROM page_snapshots
+WHERE modifiedon IS NOT NULL
+  AND CAST(modifiedon AS TIMESTAMP) > TIMESTAMP '2027-01-06 12:00:00' - INTERVAL 30 DAY
+ORDER BY stock_id
+"""
+
+COMPANY_URLS_SQL = """
+SELECT stock_id,
+       'https://fundamentals.example/company/' || symbol || '/consolidated/' AS consolidated_url,
+       'https://fundamentals.example/company/' || symbol || '/' AS standalone_url
+FROM stock_master
+"""
+
+STOCKS_WITHOUT_SECTOR_SQL = """
+SELECT stock_id, symbol, name FROM stock_master WHERE index_id = 1 AND sector IS NULL
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import analytics, facts, refresh, responses
 from ..session import new_output_dir
 from ..sources import store
-from ..sources.tables import Tables
+from ..sources.tables import METRIC_COLUMNS, Tables
 from .defaults import AS_OF, FACT_YEAR, INDEX_ID
 
 
@@ -117,3 +117,111 @@ def review_sample_by_sector(spark: SparkSession, data_dir: str, index_id: int =
     t = Tables(spark, data_dir)
     stale = refresh.stale_stocks(t.stock_master, t.page_snapshots, index_id, as_of)
     return analytics.review_sample(stale, k, seed)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default parameters.
+
+_DISTINCT_FACTS = "(SELECT DISTINCT * FROM yearly_financials)"
+
+_LONG_FACTS = f"""
+(UNPIVOT {_DISTINCT_FACTS} ON COLUMNS(* EXCLUDE (stock_id, year)) INTO NAME metric VALUE value)
+"""
+
+METRIC_YOY_GROWTH_SQL = f"""
+WITH l AS {_LONG_FACTS}
+SELECT c.stock_id, c.metric, c.year, c.value, p.value AS prev_value,
+       CASE WHEN p.value = 0 THEN NULL ELSE (c.value - p.value) / abs(p.value) END AS growth
+FROM l c JOIN l p ON p.stock_id = c.stock_id AND p.metric = c.metric AND p.year = c.year - 1
+"""
+
+SALES_CAGR_SQL = """
+WITH p AS (SELECT DISTINCT stock_id, year, sales FROM yearly_financials WHERE sales > 0),
+     e AS (SELECT stock_id, max(year) AS end_year FROM p GROUP BY stock_id)
+SELECT e.stock_id, e.end_year, a.sales AS sales_start, b.sales AS sales_end,
+       pow(b.sales / a.sales, 1.0 / 5) - 1 AS cagr
+FROM e JOIN p b ON b.stock_id = e.stock_id AND b.year = e.end_year
+       JOIN p a ON a.stock_id = e.stock_id AND a.year = e.end_year - 5
+"""
+
+SECTOR_YEAR_TOTALS_SQL = f"""
+SELECT s.sector, y.year, count(y.sales) AS n_stocks, sum(y.sales) AS total_sales,
+       sum(y.net_profit) AS total_net_profit, avg(y.opm) AS avg_opm
+FROM {_DISTINCT_FACTS} y JOIN stock_master s ON s.stock_id = y.stock_id
+GROUP BY s.sector, y.year
+"""
+
+TOP_SALES_BY_SECTOR_SQL = f"""
+SELECT sector, rank, stock_id, symbol, sales FROM (
+  SELECT s.sector,
+         CAST(row_number() OVER (PARTITION BY s.sector ORDER BY y.sales DESC, s.stock_id) AS INTEGER) AS rank,
+         s.stock_id, s.symbol, y.sales
+  FROM {_DISTINCT_FACTS} y JOIN stock_master s ON s.stock_id = y.stock_id
+  WHERE y.year = 2026 AND y.sales IS NOT NULL AND s.sector IS NOT NULL AND s.sector <> '')
+WHERE rank <= 10
+"""
+
+ROCE_RANK_IN_INDUSTRY_SQL = f"""
+WITH c AS (
+  SELECT s.stock_id, s.industry, y.roce
+  FROM {_DISTINCT_FACTS} y JOIN stock_master s ON s.stock_id = y.stock_id
+  WHERE y.year = 2026 AND y.roce IS NOT NULL AND s.industry IS NOT NULL AND s.industry <> '')
+SELECT stock_id, industry, roce, count(*) OVER (PARTITION BY industry) AS n,
+       CASE WHEN count(*) OVER (PARTITION BY industry) = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY industry ORDER BY roce) - 1)
+                 / (count(*) OVER (PARTITION BY industry) - 1) END AS pct_rank
+FROM c
+"""
+
+METRIC_COVERAGE_SQL = f"""
+WITH l AS (SELECT * FROM {_DISTINCT_FACTS}
+           UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(METRIC_COLUMNS)})))
+SELECT metric, count(value) AS n_values,
+       count(*) FILTER (WHERE value = 0) AS n_zero,
+       count(DISTINCT stock_id) FILTER (WHERE value IS NOT NULL) AS n_stocks,
+       CASE WHEN count(value) > 0 THEN count(*) FILTER (WHERE value = 0) / count(value) END AS zero_share
+FROM l GROUP BY metric
+"""
+
+USABLE_RESPONSES_SQL = """
+SELECT * FROM fetch_responses WHERE status = 200 AND html IS NOT NULL AND html <> ''
+"""
+
+LAND_FETCH_RESPONSES_SQL = """
+SELECT stock_id, basis, url, status, html, fetched_at, landed_at,
+       (status = 200 AND html IS NOT NULL AND html <> '') AS usable
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY stock_id, basis
+      ORDER BY fetched_at DESC, landed_at DESC, (status = 200) DESC,
+               coalesce(length(html), -1) DESC, html DESC NULLS LAST, url DESC, status DESC) AS rn
+  FROM fetch_responses WHERE basis IN ('consolidated', 'standalone'))
+WHERE rn = 1
+"""
+
+CRAWL_STATUS_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fetch_responses)
+SELECT CAST(fetched_at AS DATE) AS day, basis, status,
+       count(*) AS n_responses, count(DISTINCT stock_id) AS n_stocks,
+       count(*) FILTER (WHERE html IS NULL OR html = '') AS n_empty
+FROM d GROUP BY CAST(fetched_at AS DATE), basis, status
+"""
+
+REFETCH_HOTSPOTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fetch_responses)
+SELECT stock_id, count(*) AS n_responses,
+       count(*) FILTER (WHERE status = 200) AS n_200,
+       count(*) FILTER (WHERE status = 429) AS n_429,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM d) AS share
+FROM d GROUP BY stock_id HAVING count(*) >= 3
+"""
+
+LOAD_SUMMARY_SQL = """
+WITH y AS (SELECT stock_id, count(DISTINCT year) AS ny FROM yearly_financials GROUP BY stock_id)
+SELECT s.sector, count(*) AS n_stocks, count(p.stock_id) AS n_pages,
+       coalesce(sum(length(p.html)), 0) AS html_chars,
+       coalesce(sum(y.ny), 0) AS n_fact_years, coalesce(max(y.ny), 0) AS max_years_per_stock
+FROM stock_master s LEFT JOIN page_snapshots p ON p.stock_id = s.stock_id
+                    LEFT JOIN y ON y.stock_id = s.stock_id
+GROUP BY s.sector
+"""

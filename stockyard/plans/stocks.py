@@ -201,3 +201,29 @@ def dual_listed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .filter(F.size("index_ids") >= 2)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default parameters.
+
+INDEX_LOOKUP_SQL = """
+SELECT * FROM market_indexes WHERE name = upper('nse') ORDER BY index_id LIMIT 1
+"""
+
+CSV_INDEXES_SQL = """
+SELECT * FROM market_indexes WHERE lower(linktype) = 'csv' AND contains(lower(link), 'csv')
+"""
+
+SEARCH_TERMS_SQL = """
+SELECT stock_id,
+       regexp_replace(trim(symbol), '-re[0-9]*$', '', 'i') AS ticker_term,
+       regexp_replace(trim(name), '-re[0-9]*$', '', 'i') AS name_term
+FROM stock_master WHERE index_id = 1 AND sector IS NULL
+"""
+
+DUAL_LISTED_COMPANIES_SQL = """
+SELECT isin_number, count(*) AS n_listings,
+       list_sort(list(stock_id)) AS stock_ids,
+       list_sort(list(DISTINCT index_id)) AS index_ids
+FROM stock_master WHERE isin_number IS NOT NULL
+GROUP BY isin_number HAVING count(DISTINCT index_id) >= 2
+"""
