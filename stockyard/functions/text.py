@@ -27,6 +27,16 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, fn) -> Column:
+    """``fn(value)`` with ``value`` computed once.
+
+    Inside higher-order functions Spark evaluates expressions without
+    common-subexpression elimination, so an expression used several times
+    is recomputed each time; passing it through a one-element ``transform``
+    names it once."""
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
 def trim_space(c) -> Column:
     """Trim leading and trailing Unicode white space (tabs and NBSP included)."""
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
@@ -49,17 +59,15 @@ def clean_cell_text(c) -> Column:
 
 def cell_value(c) -> Column:
     """The number in a raw statement cell; '' is 0.0; anything else is NULL."""
-    s = clean_cell_text(c)
-    return (
+    return bind(clean_cell_text(c), lambda s: (
         F.when(s == "", F.lit(0.0))
         .when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
         .otherwise(F.lit(None).cast("double"))
-    )
+    ))
 
 
 def cell_is_bad(c) -> Column:
-    s = clean_cell_text(c)
-    return (s != "") & ~s.rlike(NUMBER_PATTERN)
+    return bind(clean_cell_text(c), lambda s: (s != "") & ~s.rlike(NUMBER_PATTERN))
 
 
 def cell_is_blank(c) -> Column:
@@ -73,13 +81,17 @@ def metric_name(c) -> Column:
     white-space character into '_'; removes '.'; applies the bank aliases;
     lower-cases. An empty result is NULL.
     """
-    s = F.regexp_replace(trim_space(F.translate(col_of(c), "+%,", "")), _ANY_SPACE, "_")
-    s = F.replace(s, F.lit("."), F.lit(""))
-    aliased = s
-    for old, new in METRIC_ALIASES.items():
-        aliased = F.when(s == old, F.lit(new)).otherwise(aliased)
-    out = F.lower(aliased)
-    return F.when(out == "", F.lit(None).cast("string")).otherwise(out)
+    cleaned = F.replace(
+        F.regexp_replace(trim_space(F.translate(col_of(c), "+%,", "")), _ANY_SPACE, "_"), F.lit("."), F.lit("")
+    )
+
+    def finish(s: Column) -> Column:
+        aliased = s
+        for old, new in METRIC_ALIASES.items():
+            aliased = F.when(s == old, F.lit(new)).otherwise(aliased)
+        return bind(F.lower(aliased), lambda out: F.when(out == "", F.lit(None).cast("string")).otherwise(out))
+
+    return bind(cleaned, finish)
 
 
 def period_year(c) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clock import parse_as_of
-from ..functions.text import cell_is_bad, cell_is_blank, cell_value, metric_name, period_year
+from ..functions.text import bind, cell_is_bad, cell_is_blank, cell_value, metric_name, period_year
 
 # The section whose doubt never rejects a page.
 UNDOUBTED_SECTION = "shareholding"
@@ -192,16 +192,11 @@ def with_spine(analyzed: DataFrame) -> DataFrame:
     spine = F.array_sort(F.array_distinct(F.flatten(F.transform(
         "sections", lambda s: F.transform(F.coalesce(s["kept_cols"], F.array()), lambda k: k["year"])
     ))))
-    return (
-        analyzed.withColumn("_metrics", metrics)
-        .withColumn("spine", spine)
-        .withColumn(
-            "label_problem",
-            F.when(F.exists("_metrics", lambda m: m.isNull()), F.lit("blank_label"))
-            .when(F.size(F.array_distinct("_metrics")) < F.size("_metrics"), F.lit("repeated_label")),
-        )
-        .drop("_metrics")
-    )
+    label_problem = bind(metrics, lambda m: (
+        F.when(F.exists(m, lambda x: x.isNull()), F.lit("blank_label"))
+        .when(F.size(F.array_distinct(m)) < F.size(m), F.lit("repeated_label"))
+    ))
+    return analyzed.withColumn("spine", spine).withColumn("label_problem", label_problem)
 
 
 def year_spine(spined: DataFrame, keys: list[str] = ["stock_id"]) -> DataFrame:
@@ -224,11 +219,14 @@ def page_facts(spined: DataFrame, keys: list[str] = PAGE_KEYS) -> DataFrame:
     at_year = rows.select(
         *keys, "s", "cells", _row_metric(F.col("cells")).alias("metric"), F.explode("spine").alias("year")
     )
-    hit = F.get(F.filter("s.kept_cols", lambda k: k["year"] == F.col("year")), 0)
-    cell = F.get(F.col("cells"), hit["pos"])
-    return at_year.select(
+    hit = at_year.select(
+        *keys, "cells", "metric", "year",
+        F.get(F.filter("s.kept_cols", lambda k: k["year"] == F.col("year")), 0).alias("hit"),
+    )
+    cell = hit.select(*keys, "metric", "year", "hit", F.get(F.col("cells"), F.col("hit.pos")).alias("cell"))
+    return cell.select(
         *keys, "year", "metric",
-        F.when(hit.isNull(), F.lit(0.0)).otherwise(cell_value(cell)).alias("value"),
-        F.when(hit.isNull(), F.lit(True)).otherwise(cell_is_blank(cell)).alias("is_filled"),
-        F.coalesce(hit["is_ttm"], F.lit(False)).alias("is_ttm"),
+        F.when(F.col("hit").isNull(), F.lit(0.0)).otherwise(cell_value("cell")).alias("value"),
+        F.when(F.col("hit").isNull(), F.lit(True)).otherwise(cell_is_blank("cell")).alias("is_filled"),
+        F.coalesce(F.col("hit.is_ttm"), F.lit(False)).alias("is_ttm"),
     )
