@@ -199,6 +199,16 @@ def with_spine(analyzed: DataFrame) -> DataFrame:
     return analyzed.withColumn("spine", spine).withColumn("label_problem", label_problem)
 
 
+def yields_facts() -> Column:
+    """True for an analysed page whose aligned facts are not empty: no label
+    problem, at least one kept year and at least one row."""
+    return (
+        F.col("label_problem").isNull()
+        & (F.size("spine") > 0)
+        & F.exists("sections", lambda s: F.size(F.coalesce(s["rows"], F.array())) > 0)
+    )
+
+
 def year_spine(spined: DataFrame, keys: list[str] = ["stock_id"]) -> DataFrame:
     """One row per page and spine year with the number of sections holding it."""
     return spined.select(*keys, "sections", F.explode("spine").alias("year")).select(

@@ -58,10 +58,11 @@ def sector_classifier(spark: SparkSession, data_dir: str, holdout_modulus: int =
     ).select("stock_id", "about", "sector")
     held = F.col("stock_id") % holdout_modulus == 0
     model = classify.sector_model(labelled.filter(~held))
-    profiles = stock_jobs.profiles_of(responses.current_responses(t.fetch_responses)).filter(
-        (F.col("basis") == "consolidated") & F.col("error").isNull()
-    ).select("stock_id", "about")
-    todo = t.stock_master.filter(F.col("sector").isNull()).select("stock_id").join(profiles, "stock_id")
+    waiting = t.stock_master.filter(F.col("sector").isNull()).select("stock_id")
+    pages = responses.current_responses(
+        t.fetch_responses.filter(F.col("basis") == "consolidated").join(waiting, "stock_id", "left_semi")
+    )
+    todo = stock_jobs.profiles_of(pages).filter(F.col("error").isNull()).select("stock_id", "about")
     rows = todo.withColumn("held_out", F.lit(False)).unionByName(
         labelled.filter(held).select("stock_id", "about").withColumn("held_out", F.lit(True))
     )

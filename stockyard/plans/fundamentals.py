@@ -41,14 +41,18 @@ def analyzed_pages(pages: DataFrame, as_of, keys=KEYS) -> DataFrame:
     return statements.with_spine(statements.analyze_sections(parsed, as_of))
 
 
-def _all_usable_analyzed(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+def _all_usable_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     current = responses.current_responses(Tables(spark, data_dir).fetch_responses)
-    return analyzed_pages(current.filter("usable"), as_of)
+    return html.parse_statement_pages(current.filter("usable"), KEYS)
+
+
+def _all_usable_analyzed(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    return statements.analyze_sections(_all_usable_parsed(spark, data_dir), as_of)
 
 
-def statement_sections(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def statement_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five statement tables of every usable current response, or the structural error."""
-    return statements.statement_sections(_all_usable_analyzed(spark, data_dir, as_of))
+    return statements.statement_sections(_all_usable_parsed(spark, data_dir))
 
 
 def period_headers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -146,11 +150,7 @@ class FundamentalsRefresh:
 
     def saved_pages(self) -> DataFrame:
         """Chosen pages that gave facts, with their HTML."""
-        with_facts = self.chosen().filter(
-            F.col("label_problem").isNull()
-            & (F.size("spine") > 0)
-            & F.exists("sections", lambda s: F.size(F.coalesce(s["rows"], F.array())) > 0)
-        ).select(*KEYS)
+        with_facts = self.chosen().filter(statements.yields_facts()).select(*KEYS)
         return self.current().join(with_facts, KEYS, "left_semi").select("stock_id", "html")
 
     def pages(self) -> DataFrame:

@@ -146,7 +146,10 @@ def enrichment(stocks: DataFrame, search_results: DataFrame, current: DataFrame,
     the reason it cannot be enriched ('no_page', a resolve or profile error)."""
     todo = unenriched(stocks, index_id)
     resolved = resolved_urls(todo, search_results, base_url)
-    prof = profiles_by_url(current)
+    # Only pages at resolved URLs are read, so the HTML pass scales with the
+    # stocks waiting for enrichment, not with the whole crawl.
+    wanted = current.join(resolved.select("url").filter(F.col("url").isNotNull()), "url", "left_semi")
+    prof = profiles_by_url(wanted)
     j = resolved.join(prof, "url", "left")
     return j.select(
         "stock_id", "url", "sector", "industry", "about",

@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session configured the way the test-suite and benchmarks run."""
+def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
+    """A local session configured the way the test-suite and benchmarks run.
+
+    Shuffles start with four partitions per core; adaptive execution then
+    merges small ones, keeping at least one per core busy for the
+    CPU-heavy HTML reading."""
+    shuffle_partitions = shuffle_partitions or 4 * cores
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("stockyard")

@@ -278,7 +278,7 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
         ).select("stock_id", "c.basis", reason.alias("reason"))
         decisions.write(decided, batch_id)
         facts_log.write(statements.page_facts(chosen), batch_id)
-        keep = decided.filter(F.col("reason").isNull()).select("stock_id", "basis")
+        keep = chosen.filter(statements.yields_facts()).select(*statements.PAGE_KEYS)
         pages_log.write(current.join(keep, statements.PAGE_KEYS, "left_semi").select("stock_id", "html"), batch_id)
 
     run(best.writeStream.outputMode("update").foreachBatch(apply), paths.checkpoint)
