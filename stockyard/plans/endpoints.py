@@ -38,37 +38,40 @@ def first_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     return ep.first_per_host(Tables(spark, data_dir).proxy_lines)
 
 
-def write_proxy_lists(entries: DataFrame, path: str) -> None:
-    """Write each list as one entry per line under ``path/list_name=<name>``,
-    replacing what was there."""
+def write_proxy_lists(entries: DataFrame, root: str) -> str:
+    """Write each list as one entry per line, as a new version under ``root``
+    (``<version>/list_name=<name>/part-*``); see ``store.write_lines``."""
+    path = store.new_version_path(root)
     (
         entries.repartition("list_name")
         .sortWithinPartitions("list_name", "line_no")
         .select("list_name", "entry")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("list_name")
         .text(path)
     )
+    return path
 
 
-def proxy_list_entries(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Trimmed entries of the saved lists; each list is written back as a text file."""
+def proxy_list_entries(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Trimmed entries of the saved lists; the lists are written back as a new version."""
     entries = ep.list_entries(Tables(spark, data_dir).proxy_lines)
-    write_proxy_lists(entries, out_path or new_output_dir(spark, "proxy-lists"))
+    write_proxy_lists(entries, out_root or new_output_dir(spark, "proxy-lists"))
     return entries
 
 
 def refresh_proxy_list(spark: SparkSession, data_dir: str, protocol: str = PROTOCOL,
-                       out_path: str | None = None) -> DataFrame:
+                       out_root: str | None = None) -> DataFrame:
     """Harvest, shape-check and de-duplicate endpoints of a protocol, then write
-    the list (one endpoint per line, in order), replacing the previous one."""
+    the list (one endpoint per line, in order) as the new current version,
+    superseding the previous one."""
     kept = ep.harvest(Tables(spark, data_dir).endpoint_docs, protocol)
     ranked = global_row_number(kept, ["doc_id", "position"], "position_rank").select(
         F.col("position_rank").cast("bigint").alias("position"), "endpoint"
     )
     ranked = store.materialize(ranked, "proxy-list-ranked")
     store.write_lines(ranked.orderBy("position"), "endpoint",
-                      out_path or new_output_dir(spark, f"proxy-list-{protocol}"))
+                      out_root or new_output_dir(spark, f"proxy-list-{protocol}"))
     return ranked
 
 

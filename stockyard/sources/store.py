@@ -7,6 +7,9 @@ job killed mid-write leaves nothing a reader would pick up.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +44,34 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return write_snapshot(df, new_output_dir(df.sparkSession, name))
 
 
-def write_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one column as a line-per-record text file set, replacing it.
+def write_lines(df: DataFrame, column: str, root: str) -> str:
+    """Write one column as a new version of a line-per-record list under ``root``.
+
+    Each call writes ``<root>/v<UTC time>-<id>``; part files follow the
+    DataFrame's order, so reading them in name order gives the records in
+    order. The newest committed version supersedes the older ones, which
+    are left in place rather than deleted. Returns the version's folder."""
+    path = new_version_path(root)
+    df.select(column).write.mode("errorifexists").text(path)
+    return path
+
+
+def new_version_path(root: str) -> str:
+    """``<root>/v<UTC time>-<id>``: a version folder that sorts after older ones."""
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
 
-    Part files follow the DataFrame's order, so reading them in name order
-    gives the records in order."""
-    df.select(column).write.mode("overwrite").text(path)
+def latest_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version written by ``write_lines`` under ``root``."""
+    fs, p = _path(spark, root)
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    for name in reversed(names):
+        if name.startswith("v") and is_committed(spark, f"{root.rstrip('/')}/{name}"):
+            return spark.read.text(f"{root.rstrip('/')}/{name}")
+    return None
 
 
 class BatchLog:

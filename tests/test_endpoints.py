@@ -84,3 +84,18 @@ def test_yield_and_distinct_hosts(spark):
     assert (y[("s4", "socks5")].n_docs, y[("s4", "socks5")].n_failed, y[("s4", "socks5")].n_candidates) == (1, 1, 0)
     est = {r.protocol: r.est_hosts for r in ep.approx_distinct_hosts(docs).collect()}
     assert est["http"] == 5 and est["socks5"] == 0
+
+
+def test_lists_are_written_as_new_versions(spark, tmp_path):
+    from stockyard.plans.endpoints import write_proxy_lists
+    from stockyard.sources import store
+
+    root = str(tmp_path / "lists")
+    first = store.write_lines(spark.createDataFrame([("a",), ("b",)], "endpoint STRING"), "endpoint", root)
+    second = store.write_lines(spark.createDataFrame([("c",)], "endpoint STRING"), "endpoint", root)
+    assert first != second and store.exists(spark, first)
+    assert [r.value for r in store.latest_lines(spark, root).collect()] == ["c"]
+    entries = ep.list_entries(lines_df(spark))
+    path = write_proxy_lists(entries, str(tmp_path / "saved"))
+    lines = [r.value for r in spark.read.text(f"{path}/list_name=l1").collect()]
+    assert lines == [r.entry for r in entries.orderBy("line_no").collect()]
