@@ -120,9 +120,13 @@ class FundamentalsRefresh:
         return refresh.stale_stocks(t.stock_master, t.page_snapshots, self.index_id, self.as_of)
 
     def current(self) -> DataFrame:
-        """Current responses of stale stocks (restricted before grouping)."""
-        return self._stage("current", lambda: responses.current_responses(
-            self.tables.fetch_responses.join(self.stale().select("stock_id"), "stock_id", "left_semi")
+        """Current responses of stale stocks.
+
+        The latest response per (stock, basis) is taken first, so refetches
+        of one stock collapse in each map task's partial aggregate before
+        any shuffle; only then are the results matched to the stale stocks."""
+        return self._stage("current", lambda: responses.current_responses(self.tables.fetch_responses).join(
+            self.stale().select("stock_id"), "stock_id", "left_semi"
         ))
 
     def analyzed(self) -> DataFrame:
