@@ -121,7 +121,8 @@ def listing_delta(records: DataFrame, stocks: DataFrame, index_id: int) -> DataF
     lst = records.filter(F.col("index_id") == index_id).select(
         "symbol", F.col("name").alias("listing_name"), F.col("isin_number").alias("l_isin")
     )
-    mst = stocks.filter(F.col("index_id") == index_id).select(
+    # A master row without a symbol cannot be compared with any listing line.
+    mst = stocks.filter((F.col("index_id") == index_id) & F.col("symbol").isNotNull()).select(
         F.col("symbol").alias("m_symbol"), F.col("name").alias("master_name"), F.col("isin_number").alias("m_isin")
     )
     j = lst.join(mst, lst["symbol"] == mst["m_symbol"], "full_outer")
