@@ -208,13 +208,14 @@ def fetch_sessions_stream(spark: SparkSession, landing_dir: str, out_root: str,
 # --------------------------------------------------------- listing ingest
 
 def listing_ingest_stream(spark: SparkSession, landing_dir: str, stocks: DataFrame, out_root: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          index_ids: tuple[int, ...] | None = None, files_per_batch: int = 1) -> DataFrame:
     """Insert new listings into the stock master as listing files land.
 
     Each landed file holds all lines of one listing file, so a micro-batch
     always sees whole files with their headers. Bad lines go to the
     ``quarantine`` log; accepted records whose (index_id, symbol) is new are
     appended to ``new_stocks`` with ids above every id given so far.
+    ``index_ids`` limits which indexes' records are inserted.
     """
     paths = StreamPaths(out_root)
     new_log, bad_log = paths.log(spark, "new_stocks"), paths.log(spark, "quarantine")
@@ -227,6 +228,8 @@ def listing_ingest_stream(spark: SparkSession, landing_dir: str, stocks: DataFra
         added = new_log.read()
         current = base if added is None else base.unionByName(added.select(*merge.STOCK_COLUMNS))
         records = listing.listing_records(parsed)
+        if index_ids is not None:
+            records = records.filter(F.col("index_id").isin(*index_ids))
         nxt = merge.insert_new_stocks(current, records)
         new_log.write(nxt.join(current.select("stock_id"), "stock_id", "left_anti"), batch_id)
 
