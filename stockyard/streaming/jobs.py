@@ -18,9 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from ..operators import html, listing, merge, responses, statements
+from ..operators import html, listing, merge, responses, sessions, statements
 from ..operators.facts import stored_facts
 from ..sources.store import BatchLog
 from ..sources.tables import SCHEMAS
@@ -156,19 +155,8 @@ def late_rows_table(spark: SparkSession, out_root: str) -> DataFrame | None:
 
 def sessions_of(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Bursts of each stock's fetches: a new session starts when a fetch comes
-    more than ``gap_seconds`` after the previous one."""
-    w = Window.partitionBy("stock_id").orderBy("fetched_at")
-    micros = F.unix_micros(F.col("fetched_at").cast("timestamp"))
-    gap = micros - F.lag(micros).over(w)
-    marked = events.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = marked.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("stock_id", "_session").agg(
-        F.min("fetched_at").alias("session_start"),
-        (F.max("fetched_at") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
-        F.count(F.lit(1)).alias("n_attempts"),
-        F.count(F.when(F.col("status") == 429, 1)).alias("n_429"),
-        F.count(F.when(F.col("status") == 200, 1)).alias("n_200"),
-    ).drop("_session")
+    more than ``gap_seconds`` after the previous one (see ``operators.sessions``)."""
+    return sessions.sessions_of(events, gap_seconds)
 
 
 def fetch_sessions_stream(spark: SparkSession, landing_dir: str, out_root: str,
