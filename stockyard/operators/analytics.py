@@ -101,13 +101,37 @@ def roce_rank_in_industry(wide: DataFrame, stocks: DataFrame, year: int) -> Data
     )
 
 
+def exact_median(df: DataFrame, group: list[str], value: str, name: str = "median") -> DataFrame:
+    """The exact median of ``value`` per group (the mean of the two middle
+    values for an even count), without holding a group in one task.
+
+    Rows get a global row number over (group, value) by range partitioning,
+    so a huge group is spread over many tasks; a group's ranks are its row
+    numbers minus its first one, and the middle ranks are picked by a filter.
+    """
+    from .merge import global_row_number
+
+    ranked = global_row_number(df.select(*group, value).filter(F.col(value).isNotNull()), [*group, value], "_rn")
+    spans = ranked.groupBy(*group).agg(F.min("_rn").alias("_r0"), F.count(F.lit(1)).alias("_n"))
+    k = F.col("_rn") - F.col("_r0") + 1
+    lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
+    return (
+        ranked.join(spans, group)
+        .filter((k == lo) | (k == hi))
+        .groupBy(*group)
+        .agg(F.avg(value).alias(name))
+    )
+
+
 def fact_outliers(long: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Values whose robust z-score against the (metric, year) median exceeds
-    ``threshold``; the scale is 1.4826 times the median absolute deviation."""
-    med = long.groupBy("metric", "year").agg(F.percentile("value", 0.5).alias("median"))
-    dev = long.join(med, ["metric", "year"]).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
-    mad = dev.groupBy("metric", "year").agg(F.percentile("_dev", 0.5).alias("_mad"))
-    j = dev.join(mad.filter(F.col("_mad") > 0), ["metric", "year"])
+    ``threshold``; the scale is 1.4826 times the median absolute deviation.
+    Both medians are exact and computed without gathering a group."""
+    keys = ["metric", "year"]
+    med = exact_median(long, keys, "value", "median")
+    dev = long.join(med, keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    mad = exact_median(dev, keys, "_dev", "_mad")
+    j = dev.join(mad.filter(F.col("_mad") > 0), keys)
     z = F.col("_dev") / (F.lit(1.4826) * F.col("_mad"))
     return j.select("stock_id", "year", "metric", "value", "median", z.alias("robust_z")).filter(
         F.col("robust_z") > threshold

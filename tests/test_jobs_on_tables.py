@@ -274,3 +274,16 @@ def test_near_duplicates(spark, ddir):
     assert sum(p in got for p in must) >= 0.95 * len(must)
     assert set(got) <= set(truth)
     assert all(abs(got[p] - truth[p]) <= 0.1 for p in got)
+
+
+def test_fact_outliers(spark, ddir):
+    long = long_facts(ddir)
+    exp = set()
+    for (m, y), g in long.groupby(["metric", "year"]):
+        med = g.value.median()
+        mad = (g.value - med).abs().median()
+        if mad > 0:
+            z = (g.value - med).abs() / (1.4826 * mad)
+            exp |= {(s, y, m) for s, zz in zip(g.stock_id, z) if zz > 5}
+    got = {(r.stock_id, r.year, r.metric) for r in reports.fact_outliers(spark, ddir).collect()}
+    assert got == exp
