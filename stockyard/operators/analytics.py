@@ -79,25 +79,26 @@ def top_sales_by_sector(wide: DataFrame, stocks: DataFrame, year: int, k: int) -
 
 def roce_rank_in_industry(wide: DataFrame, stocks: DataFrame, year: int) -> DataFrame:
     """Percent rank of roce within the industry: (r - 1) / (n - 1), where r is
-    1 + the number of peers with a strictly lower roce.
+    1 + the number of peers with a strictly lower roce (0.0 when n = 1).
 
-    Ranks are computed on the distinct (industry, roce) values with their
-    counts, so an industry with many companies but few distinct values stays
-    small, and equal values get equal ranks by construction.
+    Candidates get a global row number over (industry, roce, stock_id) by
+    range partitioning; the peers below a value are its first row number
+    minus the industry's first, so equal values share a rank and no
+    industry is sorted in one task.
     """
+    from .merge import global_row_number
+
     cand = wide.filter((F.col("year") == year) & F.col("roce").isNotNull()).select("stock_id", "roce").join(
         stocks.filter(F.col("industry").isNotNull() & (F.col("industry") != "")).select("stock_id", "industry"),
         "stock_id",
     )
-    vals = cand.groupBy("industry", "roce").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("industry").orderBy("roce")
-    vals = vals.withColumn(
-        "_below", F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("n", F.sum("_c").over(Window.partitionBy("industry")))
-    j = cand.join(vals, ["industry", "roce"])
+    ranked = global_row_number(cand, ["industry", "roce", "stock_id"], "_rn")
+    per_industry = ranked.groupBy("industry").agg(F.min("_rn").alias("_r0"), F.count(F.lit(1)).alias("n"))
+    per_value = ranked.groupBy("industry", "roce").agg(F.min("_rn").alias("_rv"))
+    j = ranked.join(per_industry, "industry").join(per_value, ["industry", "roce"])
     return j.select(
         "stock_id", "industry", "roce", F.col("n").cast("bigint").alias("n"),
-        F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("_below") / (F.col("n") - 1)).alias("pct_rank"),
+        F.when(F.col("n") == 1, F.lit(0.0)).otherwise((F.col("_rv") - F.col("_r0")) / (F.col("n") - 1)).alias("pct_rank"),
     )
 
 
