@@ -51,6 +51,20 @@ def sector_worklist(stale: DataFrame, base_url: str) -> DataFrame:
     )
 
 
+def stale_worklist_flat(stale: DataFrame, base_url: str) -> DataFrame:
+    """The worklist as one row per stale stock: sector, its rank (as in
+    ``sector_worklist``), stock_id, symbol and consolidated URL. Nothing is
+    gathered per sector, so the largest sector costs what any other does."""
+    counts = stale.groupBy("sector").agg(F.count("symbol").alias("n"))
+    order = Window.orderBy(F.desc("n"), F.asc_nulls_last("sector"))
+    ranks = counts.withColumn("sector_rank", F.row_number().over(order).cast("int"))
+    j = stale.join(F.broadcast(ranks).withColumnRenamed("sector", "_sector"),
+                   stale["sector"].eqNullSafe(F.col("_sector")))
+    return j.select(
+        "sector", "sector_rank", "stock_id", "symbol", consolidated_url(base_url, "symbol").alias("url")
+    )
+
+
 def page_coverage_by_index(stocks: DataFrame, snapshots: DataFrame, as_of, days: int = STALE_DAYS) -> DataFrame:
     """Per index: stocks with no page, an undated page, a stale page or a fresh one."""
     pages = snapshots.select("stock_id", "modifiedon", F.lit(True).alias("_has_page"))

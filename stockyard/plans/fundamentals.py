@@ -194,6 +194,17 @@ def choose_statement_basis(spark: SparkSession, data_dir: str, index_id: int = I
     return FundamentalsRefresh(spark, data_dir, index_id, as_of).choice()
 
 
+def basis_outcomes(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF) -> DataFrame:
+    """How the stale stocks of an index fared: how many used the consolidated
+    page, how many fell back to standalone, and how many were rejected, by reason."""
+    choice = FundamentalsRefresh(spark, data_dir, index_id, as_of).choice()
+    outcome = F.coalesce(F.col("basis"), F.col("reason"))
+    return choice.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_stocks"),
+        F.max(F.col("basis").isNotNull()).alias("used"),
+    )
+
+
 def year_spine(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF) -> DataFrame:
     """All years of each chosen page, TTM year included, with the sections holding each."""
     return FundamentalsRefresh(spark, data_dir, index_id, as_of).year_spine()

@@ -28,6 +28,15 @@ def sector_worklist(
     return refresh.sector_worklist(stale, base_url)
 
 
+def stale_worklist_flat(
+    spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF, base_url: str = BASE_URL
+) -> DataFrame:
+    """Stale stocks of an index, one row each, with their sector's worklist rank and URL."""
+    t = Tables(spark, data_dir)
+    stale = refresh.stale_stocks(t.stock_master, t.page_snapshots, index_id, as_of)
+    return refresh.stale_worklist_flat(stale, base_url)
+
+
 def page_coverage_by_index(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Per index, how many stocks have a fresh, stale, undated or no saved page."""
     t = Tables(spark, data_dir)

@@ -87,3 +87,14 @@ def test_load_stocks_twice_changes_nothing_more(spark, small_dir):
     assert j.filter(~same).count() == 0
     enriched = j.filter(F.col("m.sector").isNotNull())
     assert enriched.filter(~F.col("m.sector").eqNullSafe(F.col("o.sector"))).count() == 0
+
+
+def test_flat_worklist_and_outcomes(spark, ddir):
+    from stockyard.plans import refresh
+    flat = refresh.stale_worklist_flat(spark, ddir).collect()
+    grouped = refresh.sector_worklist(spark, ddir).collect()
+    assert sorted((r.sector_rank, r.stock_id, r.url) for r in flat) == sorted(
+        (g["rank"], w.stock_id, w.url) for g in grouped for w in g.work)
+    outcomes = {r.outcome: r for r in fundamentals.basis_outcomes(spark, ddir).collect()}
+    assert sum(r.n_stocks for r in outcomes.values()) == len(flat)
+    assert all(r.used == (k in ("consolidated", "standalone")) for k, r in outcomes.items())
