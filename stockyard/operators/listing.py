@@ -139,3 +139,24 @@ def listing_delta(records: DataFrame, stocks: DataFrame, index_id: int) -> DataF
         change.alias("change"),
         "listing_name", "master_name",
     ).filter(F.col("change").isNotNull())
+
+
+def file_coverage(parsed: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per landed listing file: data lines, accepted lines, quarantined lines
+    by reason, and accepted symbols not yet in the stock master."""
+    known = stocks.select("index_id", "symbol", F.lit(True).alias("_known"))
+    j = parsed.join(known, ["index_id", "symbol"], "left")
+    ok = F.col("reason").isNull()
+
+    def n(c):
+        return F.count(F.when(c, 1)).cast("bigint")
+
+    return j.groupBy("index_id", "file_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        n(ok).alias("n_accepted"),
+        n(F.col("reason") == "missing_column").alias("n_missing_column"),
+        n(F.col("reason") == "bad_shape").alias("n_bad_shape"),
+        n(F.col("reason") == "empty_symbol").alias("n_empty_symbol"),
+        n(F.col("reason") == "bad_date").alias("n_bad_date"),
+        F.count_distinct(F.when(ok & F.col("_known").isNull(), F.col("symbol"))).cast("bigint").alias("n_new_symbols"),
+    )

@@ -69,6 +69,11 @@ def insert_new_stocks(spark: SparkSession, data_dir: str, index_id: int = INDEX_
     return store.write_snapshot(nxt, new_output_dir(spark, "stock_master"))
 
 
+def listing_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed listing file: lines, accepted, quarantined by reason, new symbols."""
+    return listing.file_coverage(parsed_listing(spark, data_dir), Tables(spark, data_dir).stock_master)
+
+
 def listing_delta(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID) -> DataFrame:
     """New, absent and changed symbols of an index's landed listing."""
     records = listing.listing_records(parsed_listing(spark, data_dir), index_id)

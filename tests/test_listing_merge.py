@@ -106,3 +106,14 @@ def test_update_profile_and_pages_and_facts(spark):
     got = {r.metric: (r.value, r.is_filled) for r in once.collect()}
     assert got == {"sales": (0.0, True), "roce": (9.0, None)}
     assert sorted(merge.upsert_facts(once, fresh).collect()) == sorted(once.collect())
+
+
+def test_file_coverage(spark):
+    parsed = listing.parse_listing_lines(lines_df(spark))
+    cov = {r.file_name: r for r in listing.file_coverage(parsed, stocks_df(spark)).collect()}
+    a = cov["a.csv"]
+    assert (a.n_lines, a.n_accepted, a.n_empty_symbol, a.n_bad_date, a.n_bad_shape) == (10, 6, 1, 2, 1)
+    # ACME, BOLT-RE, NODT and QUOT are new; NA is already in the stock master.
+    assert a.n_new_symbols == 4
+    assert cov["c.csv"].n_missing_column == 1
+    assert cov["b.csv"].n_new_symbols == 0
