@@ -163,8 +163,17 @@ def _has_class(tag: str | None, *names: str):
 def statement_tables(root: Element) -> list[tuple]:
     """(section, ord, headers, rows, error) for each of the five sections."""
     out = []
+    wanted = {sid for sid, _ in SECTIONS}
+    first: dict[str, Element] = {}
+    for e in root.iter():
+        if e.tag == "section":
+            ident = e.attrs.get("id")
+            if ident in wanted and ident not in first:
+                first[ident] = e
+                if len(first) == len(wanted):
+                    break
     for ordinal, (section_id, tab_id) in enumerate(SECTIONS, start=1):
-        section = root.find(_by_id("section", section_id))
+        section = first.get(section_id)
         if section is None:
             out.append((section_id, ordinal, None, None, "missing_section"))
             continue
