@@ -113,9 +113,7 @@ def resolve_company_url(spark: SparkSession, data_dir: str, index_id: int = INDE
 
 def profiles_of(current: DataFrame) -> DataFrame:
     """Company profiles of the usable current responses."""
-    usable = current.filter("usable")
-    prof = html.company_profiles(usable, ["stock_id", "basis", "url"])
-    return prof
+    return html.company_profiles(current.filter("usable"), ["stock_id", "basis", "url"])
 
 
 def company_profile(spark: SparkSession, data_dir: str) -> DataFrame:

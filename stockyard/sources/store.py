@@ -99,7 +99,8 @@ class BatchLog:
                 return
             attempt += 1
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
+        """Every committed slice, with its batch_id and attempt columns."""
         if not exists(self.spark, self.root):
             return None
         reader = self.spark.read.option("basePath", self.root)
