@@ -38,11 +38,11 @@ def pivot_fundamentals(facts: DataFrame, metrics: list[str] = METRIC_COLUMNS) ->
     """One row per (stock_id, year), one column per known metric.
 
     The pivot values are given, so Spark skips the job that would find them;
-    metrics outside the list are left out (they stay in the long table).
+    metrics outside the list get no column (they stay in the long table),
+    but their (stock_id, year) still has a row.
     """
     wide = (
-        facts.filter(F.col("metric").isin(*metrics))
-        .groupBy("stock_id", "year")
+        facts.groupBy("stock_id", "year")
         .pivot("metric", metrics)
         .agg(F.first("value"))
     )

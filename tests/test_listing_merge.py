@@ -117,3 +117,11 @@ def test_file_coverage(spark):
     assert a.n_new_symbols == 4
     assert cov["c.csv"].n_missing_column == 1
     assert cov["b.csv"].n_new_symbols == 0
+
+
+def test_pivot_keeps_years_of_unlisted_metrics(spark):
+    from stockyard.operators.facts import pivot_fundamentals
+    schema = "stock_id BIGINT, year INT, metric STRING, value DOUBLE, is_filled BOOLEAN, is_ttm BOOLEAN"
+    facts = spark.createDataFrame([(1, 2024, "sales", 5.0, None, None), (1, 2025, "revenue", 7.0, False, False)], schema)
+    rows = {r.year: r for r in pivot_fundamentals(facts).collect()}
+    assert rows[2024].sales == 5.0 and rows[2025].sales is None and rows[2025].roce is None
