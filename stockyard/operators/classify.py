@@ -21,7 +21,7 @@ def sector_model(train: DataFrame, features: int = 1 << 16):
         RegexTokenizer(inputCol="about", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30,
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=15,
                            family="multinomial"),
     ])
     return pipeline.fit(train)
