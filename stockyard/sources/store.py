@@ -106,11 +106,15 @@ class BatchLog:
         reader = self.spark.read.option("basePath", self.root)
         return reader.parquet(f"{self.root}/batch_id=*/attempt=*")
 
-    def latest_per_key(self, keys: list[str]) -> DataFrame | None:
-        """Rows of the newest slice that holds each key."""
+    def latest_per_key(self, keys: list[str], only: DataFrame | None = None) -> DataFrame | None:
+        """Rows of the newest slice that holds each key; with ``only``, just
+        the keys that appear in it (matched on its columns), restricted
+        before anything is aggregated."""
         log = self.read()
         if log is None:
             return None
+        if only is not None:
+            log = log.join(only, only.columns, "left_semi")
         newest = log.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
         return (
             log.join(newest, keys)

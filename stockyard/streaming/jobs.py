@@ -181,7 +181,7 @@ def fetch_sessions_stream(spark: SparkSession, landing_dir: str, out_root: str,
             fresh = fresh.subtract(touched_seen)
         events_log.write(fresh, batch_id)
         touched = batch.select("stock_id").distinct()
-        all_events = events_log.read().join(touched, "stock_id", "left_semi")
+        all_events = events_log.read().join(touched, "stock_id", "left_semi").drop("batch_id", "attempt")
         sessions_log.write(sessions_of(all_events), batch_id)
 
     run(src.writeStream.foreachBatch(apply), paths.checkpoint)
@@ -257,7 +257,7 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
     def apply(batch: DataFrame, batch_id: int) -> None:
         cur_log.write(_current_rows(batch), batch_id)
         touched = batch.select("stock_id").distinct()
-        current = cur_log.latest_per_key(["stock_id", "basis"]).join(touched, "stock_id", "left_semi")
+        current = cur_log.latest_per_key(["stock_id", "basis"], only=touched)
         parsed = html.parse_statement_pages(current.filter("usable"), statements.PAGE_KEYS)
         judged = statements.with_spine(statements.analyze_sections(parsed, as_of))
         choice = responses.choose_basis(touched, current, statements.page_verdicts(judged))
