@@ -3,8 +3,8 @@
 The package turns landed exchange listings, company-search responses, crawled
 company pages and proxy-source documents into a stock master, yearly fact
 tables and proxy lists. Every job is a DataFrame-to-DataFrame transformation;
-the only Python that runs inside tasks is the HTML reader in
-``operators.html``.
+Python runs inside tasks only in the HTML reader (``operators.html``) and the
+per-partition session numbering (``operators.sessions``).
 
 Layout:
 
