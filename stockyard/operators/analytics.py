@@ -28,11 +28,18 @@ def salted_top_k(df: DataFrame, group: list[str], order: list, k: int, rank_name
 
 
 def metric_yoy_growth(long: DataFrame) -> DataFrame:
-    """Change of each metric against the same stock's previous calendar year."""
-    prev = long.select(
-        "stock_id", "metric", (F.col("year") + 1).alias("year"), F.col("value").alias("prev_value")
-    )
-    j = long.join(prev, ["stock_id", "metric", "year"])
+    """Change of each metric against the same stock's previous calendar year.
+
+    A ``lag`` over (stock_id, metric) ordered by year needs one shuffle, and
+    each window group holds one stock's years of one metric, so no group can
+    grow with the data. A gap year gives no row.
+    """
+    w = Window.partitionBy("stock_id", "metric").orderBy("year")
+    j = long.select(
+        "stock_id", "metric", "year", "value",
+        F.lag("year").over(w).alias("_prev_year"),
+        F.lag("value").over(w).alias("prev_value"),
+    ).filter(F.col("_prev_year") == F.col("year") - 1)
     return j.select(
         "stock_id", "metric", "year", "value", "prev_value",
         F.when(F.col("prev_value") != 0, (F.col("value") - F.col("prev_value")) / F.abs("prev_value")).alias("growth"),
