@@ -287,3 +287,48 @@ def test_fact_outliers(spark, ddir):
             exp |= {(s, y, m) for s, zz in zip(g.stock_id, z) if zz > 5}
     got = {(r.stock_id, r.year, r.metric) for r in reports.fact_outliers(spark, ddir).collect()}
     assert got == exp
+
+
+def test_resolve_company_url(spark, ddir):
+    s = pdf(ddir, "stock_master")
+    s = s[(s.index_id == 1) & s.sector.isna()]
+    raw = pdf(ddir, "search_results")
+    raw["n"] = raw.body.str.len()
+    latest = raw.sort_values(["fetched_at", "n", "body"], ascending=False).drop_duplicates("query")
+
+    def parse(body):
+        try:
+            v = json.loads(body)
+        except ValueError:
+            return None
+        return v if isinstance(v, list) and all(isinstance(x, dict) for x in v) else None
+
+    hits = {}
+    for q, b in zip(latest["query"], latest.body):
+        v = parse(b)
+        key = q.strip()
+        cand = (len(v) if v is not None else None, (v[0].get("url") if v else None))
+        hits[key] = max(hits.get(key, cand), cand, key=lambda c: (c[0] is not None, c[0] or 0, c[1] or ""))
+
+    def term(x):
+        return None if x is None else re.sub(r"(?i)-re[0-9]*$", "", x.strip())
+
+    exp = {}
+    for sid, sym, name in zip(s.stock_id, s.symbol, s.name):
+        t, nm = term(sym), term(name)
+        if t is None or t.strip() not in hits:
+            exp[sid] = (None, None, "no_search")
+            continue
+        n, u = hits[t.strip()]
+        if n is None:
+            exp[sid] = (None, None, "bad_response")
+        elif n > 0:
+            exp[sid] = (None, None, "no_url") if u is None else ("https://fundamentals.example" + u, "ticker", None)
+        else:
+            nn, nu = hits.get(nm.strip(), (None, None)) if nm is not None else (None, None)
+            if nn is None or nn == 0:
+                exp[sid] = (None, None, "not_found")
+            else:
+                exp[sid] = (None, None, "no_url") if nu is None else ("https://fundamentals.example" + nu, "name", None)
+    got = {r.stock_id: (r.url, r.via, r.reason) for r in stocks.resolve_company_url(spark, ddir).collect()}
+    assert got == exp
