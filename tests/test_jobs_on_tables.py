@@ -332,3 +332,14 @@ def test_resolve_company_url(spark, ddir):
                 exp[sid] = (None, None, "no_url") if nu is None else ("https://fundamentals.example" + nu, "name", None)
     got = {r.stock_id: (r.url, r.via, r.reason) for r in stocks.resolve_company_url(spark, ddir).collect()}
     assert got == exp
+
+
+def test_profiles_agree_with_enriched_master(spark, small_dir):
+    # The odd tables hold deliberately inconsistent rows, so only the clean set is compared.
+    from pyspark.sql import functions as F
+    prof = stocks.company_profile(spark, small_dir).filter("basis = 'consolidated' AND error IS NULL")
+    master = spark.read.parquet(os.path.join(small_dir, "stock_master.parquet")).select(
+        "stock_id", F.col("sector").alias("ms"), F.col("industry").alias("mi"))
+    j = prof.join(master, "stock_id").filter(F.col("ms").isNotNull() & (F.col("ms") != ""))
+    assert j.count() > 0
+    assert j.filter((F.col("sector") != F.col("ms")) | (F.col("industry") != F.col("mi"))).count() == 0
