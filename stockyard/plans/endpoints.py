@@ -108,3 +108,10 @@ SELECT list_name, line_no, entry AS endpoint FROM (
   FROM {_ENTRIES} WHERE entry <> '')
 WHERE rn = 1
 """
+
+EXTRACT_ENDPOINTS_SQL = """
+SELECT doc_id, CAST(i AS INTEGER) AS position, m[i] AS endpoint
+FROM (SELECT doc_id, regexp_extract_all(body, '[0-9]{1,3}(?:\\.[0-9]{1,3}){3}(?::[0-9]{1,5})?') AS m
+      FROM endpoint_docs WHERE kind = 'text' AND body IS NOT NULL),
+     LATERAL (SELECT unnest(generate_series(1, len(m))) AS i)
+"""

@@ -108,3 +108,22 @@ FROM stock_master
 STOCKS_WITHOUT_SECTOR_SQL = """
 SELECT stock_id, symbol, name FROM stock_master WHERE index_id = 1 AND sector IS NULL
 """
+
+SECTOR_WORKLIST_SQL = """
+WITH stale AS (
+  SELECT s.stock_id, s.symbol, s.sector
+  FROM stock_master s LEFT JOIN page_snapshots p ON p.stock_id = s.stock_id
+  WHERE s.index_id = 1
+    AND (p.stock_id IS NULL
+         OR (p.modifiedon IS NOT NULL
+             AND CAST(p.modifiedon AS TIMESTAMP) < TIMESTAMP '2027-01-06 12:00:00' - INTERVAL 15 DAY))),
+g AS (
+  SELECT sector, count(symbol) AS n,
+         list({'stock_id': stock_id,
+               'url': 'https://fundamentals.example/company/' || symbol || '/consolidated/'}
+              ORDER BY stock_id) AS work
+  FROM stale GROUP BY sector)
+SELECT sector, n, work,
+       CAST(row_number() OVER (ORDER BY n DESC, sector ASC NULLS LAST) AS INTEGER) AS rank
+FROM g
+"""

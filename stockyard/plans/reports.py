@@ -225,3 +225,11 @@ FROM stock_master s LEFT JOIN page_snapshots p ON p.stock_id = s.stock_id
                     LEFT JOIN y ON y.stock_id = s.stock_id
 GROUP BY s.sector
 """
+
+PAGE_CHANGE_DETECTION_SQL = f"""
+WITH cur AS ({LAND_FETCH_RESPONSES_SQL})
+SELECT p.stock_id, CAST(length(p.html) AS INTEGER) AS saved_chars,
+       CAST(length(c.html) AS INTEGER) AS fetched_chars, p.html IS DISTINCT FROM c.html AS changed
+FROM page_snapshots p JOIN cur c ON c.stock_id = p.stock_id
+WHERE c.basis = 'consolidated' AND c.usable
+"""

@@ -12,6 +12,9 @@ from stockyard.sources.tables import SCHEMAS
 
 CASES = {
     "stale_stocks": (refresh.stale_stocks, refresh.STALE_STOCKS_SQL),
+    "sector_worklist": (refresh.sector_worklist, refresh.SECTOR_WORKLIST_SQL),
+    "page_change_detection": (reports.page_change_detection, reports.PAGE_CHANGE_DETECTION_SQL),
+    "extract_endpoints": (endpoints.extract_endpoints, endpoints.EXTRACT_ENDPOINTS_SQL),
     "page_coverage_by_index": (refresh.page_coverage_by_index, refresh.PAGE_COVERAGE_BY_INDEX_SQL),
     "recent_pages": (refresh.recent_pages, refresh.RECENT_PAGES_SQL),
     "company_urls": (refresh.company_urls, refresh.COMPANY_URLS_SQL),
@@ -41,6 +44,8 @@ CASES = {
 def norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
