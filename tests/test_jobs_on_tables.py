@@ -343,3 +343,20 @@ def test_profiles_agree_with_enriched_master(spark, small_dir):
     j = prof.join(master, "stock_id").filter(F.col("ms").isNotNull() & (F.col("ms") != ""))
     assert j.count() > 0
     assert j.filter((F.col("sector") != F.col("ms")) | (F.col("industry") != F.col("mi"))).count() == 0
+
+
+def test_sales_forecast_matches_least_squares(spark, ddir):
+    import numpy as np
+    w = pdf(ddir, "yearly_financials").drop_duplicates(["stock_id", "year"])
+    w = w[w.sales.notna()]
+    got = {r.stock_id: r for r in reports.sales_forecast(spark, ddir).collect()}
+    assert set(got) == set(w.stock_id)
+    for sid, g in w.groupby("stock_id"):
+        last = g.year.max()
+        recent = g[g.year > last - 5]
+        x, y = recent.year.to_numpy(float), recent.sales.to_numpy(float)
+        slope = np.polyfit(x, y, 1)[0] if len(x) > 1 else 0.0
+        exp = y.mean() + slope * (last + 1 - x.mean())
+        r = got[sid]
+        assert r.forecast_year == last + 1 and r.n_years == len(x)
+        assert math.isclose(r.sales_forecast, exp, rel_tol=1e-6, abs_tol=1e-6)
