@@ -360,3 +360,36 @@ def test_sales_forecast_matches_least_squares(spark, ddir):
         r = got[sid]
         assert r.forecast_year == last + 1 and r.n_years == len(x)
         assert math.isclose(r.sales_forecast, exp, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_listing_lines_match_csv_module(spark, ddir):
+    import csv
+    lines = pdf(ddir, "listing_lines").drop_duplicates(["file_name", "line_no"])
+    exp = {}
+    for fname, g in lines.groupby("file_name"):
+        g = g.sort_values("line_no")
+        head = [h.strip().lower().replace(" ", "_") for h in next(csv.reader([g.line.iloc[0].rstrip("\r")]))]
+        need = ["symbol", "name_of_company", "date_of_listing", "isin_number"]
+        for no, line in zip(g.line_no.iloc[1:], g.line.iloc[1:]):
+            text = line[:-1] if line.endswith("\r") else line
+            if not text.strip():
+                continue
+            fields = [f.strip() for f in next(csv.reader([text]))]
+            if any(c not in head for c in need):
+                reason = "missing_column"
+            elif len(fields) != len(head):
+                reason = "bad_shape"
+            elif fields[head.index("symbol")] == "":
+                reason = "empty_symbol"
+            else:
+                d = fields[head.index("date_of_listing")]
+                try:
+                    ok = d == "" or bool(dt.datetime.strptime(d.title(), "%d-%b-%Y"))
+                except ValueError:
+                    ok = False
+                reason = None if ok else "bad_date"
+            sym = fields[head.index("symbol")] if reason is None else None
+            exp[(fname, no)] = (reason, sym)
+    got = {(r.file_name, r.line_no): (r.reason, r.symbol if r.reason is None else None)
+           for r in stocks.ingest_listing_files(spark, ddir).collect()}
+    assert got == exp
