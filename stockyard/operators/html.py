@@ -1,9 +1,9 @@
 """Reading company pages and proxy-source pages.
 
-Pages arrive as HTML strings in a column. Spark has no HTML reader, so this is
-the one place where Python runs inside tasks: an Arrow-batched ``mapInArrow``
-pass that builds a small element tree per page with the standard library's
-``html.parser`` and pulls out raw texts. Everything after it (number cleaning,
+Pages arrive as HTML strings in a column. Spark has no HTML reader, so Python
+runs inside tasks here: an Arrow-batched ``mapInArrow`` pass that builds a
+small element tree per page with the standard library's ``html.parser`` and
+pulls out raw texts. Everything after it (number cleaning,
 years, verdicts, sector splitting) is native Spark.
 
 The tree builder closes ``td``, ``th``, ``tr`` and ``p`` elements the way a
