@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.store import materialize
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``memberships`` has (stock_id, key) rows; nodes sharing a key are linked.
@@ -16,11 +16,12 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
     aggregations with map-side combining -- so a key shared by a huge number
     of nodes is never expanded into pairs. Labels are written out every
     round, which cuts the lineage and keeps progress if executors are lost.
-    Stops when no label changes.
+    Labels only decrease, so the loop ends; it stops when no label changes,
+    however long the chains of links are.
     """
     labels = materialize(nodes.select("stock_id", F.col("stock_id").alias("label")).distinct(), "components")
     links = memberships.select("stock_id", "key").distinct()
-    for _ in range(max_rounds):
+    while True:
         key_min = links.join(labels, "stock_id").groupBy("key").agg(F.min("label").alias("_kl"))
         node_min = links.join(key_min, "key").groupBy("stock_id").agg(F.min("_kl").alias("_nl"))
         nxt = labels.join(node_min, "stock_id", "left").select(
