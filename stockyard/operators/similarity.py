@@ -42,19 +42,20 @@ def word_shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
 def band_buckets(reps: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
     """(text_key, band, bucket) for every band of every text's MinHash signature.
 
-    Shingles are exploded to rows, each hashed with ``bands * rows_per_band``
-    seeds, and the minimum per (text, seed) is an ordinary aggregation with
-    map-side combining; a band's bucket hashes its ``rows_per_band`` minima.
+    Each shingle row carries its ``bands * rows_per_band`` seeded hashes as an
+    array; the signature is one aggregation of per-position minima (combined
+    map-side), and a band's bucket hashes its ``rows_per_band`` minima.
     """
     n = bands * rows_per_band
     seeds = F.array(*[F.lit(i) for i in range(n)])
     hashed = reps.select("text_key", F.explode("shingles").alias("s")).select(
-        "text_key", F.posexplode(F.transform(seeds, lambda seed: F.xxhash64(F.col("s"), seed))).alias("i", "h")
-    )
-    sig = hashed.groupBy("text_key", "i").agg(F.min("h").alias("h"))
-    return sig.groupBy("text_key", (F.col("i") / rows_per_band).cast("int").alias("band")).agg(
-        F.xxhash64(F.sort_array(F.collect_list(F.struct("i", "h")))).alias("bucket")
+        "text_key", F.transform(seeds, lambda seed: F.xxhash64(F.col("s"), seed)).alias("h")
     )
+    sig = hashed.groupBy("text_key").agg(*[F.min(F.col("h")[i]).alias(f"m{i}") for i in range(n)])
+    buckets = F.array(*[
+        F.xxhash64(*[F.col(f"m{b * rows_per_band + r}") for r in range(rows_per_band)]) for b in range(bands)
+    ])
+    return sig.select("text_key", F.posexplode(buckets).alias("band", "bucket"))
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.7, bands: int = BANDS,
