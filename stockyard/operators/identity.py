@@ -6,38 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
+from .components import connected_components
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Label each node with the smallest node id of its component.
+def company_clusters(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """(stock_id, cluster_id, cluster_size): each node with the smallest node id of its component.
 
     ``memberships`` has (stock_id, key) rows; nodes sharing a key are linked.
-    Each round takes the minimum label per key and then per node -- two
-    aggregations with map-side combining -- so a key shared by a huge number
-    of nodes is never expanded into pairs. Labels are written out every
-    round, which cuts the lineage and keeps progress if executors are lost.
-    Labels only decrease, so the loop ends; it stops when no label changes,
-    however long the chains of links are.
-    """
-    labels = materialize(nodes.select("stock_id", F.col("stock_id").alias("label")).distinct(), "components")
-    links = memberships.select("stock_id", "key").distinct()
-    while True:
-        key_min = links.join(labels, "stock_id").groupBy("key").agg(F.min("label").alias("_kl"))
-        node_min = links.join(key_min, "key").groupBy("stock_id").agg(F.min("_kl").alias("_nl"))
-        nxt = labels.join(node_min, "stock_id", "left").select(
-            "stock_id",
-            F.least("label", F.coalesce("_nl", "label")).alias("label"),
-            (F.coalesce(F.col("_nl"), F.col("label")) < F.col("label")).alias("_moved"),
-        )
-        nxt = materialize(nxt, "components")
-        moved = nxt.filter("_moved").limit(1).count()
-        labels = nxt.select("stock_id", "label")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "stock_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")
+    Every node of a key is linked to the key's smallest node, so a key shared
+    by a huge number of nodes gives as many links, not pairs."""
+    first = memberships.groupBy("key").agg(F.min("stock_id").alias("_first"))
+    links = memberships.join(first, "key").select("stock_id", "_first")
+    found = connected_components(links).withColumnRenamed("node", "stock_id")
+    labels = nodes.select("stock_id").distinct().join(found, "stock_id", "left").select(
+        "stock_id", F.coalesce("component", "stock_id").alias("cluster_id")
     )
+    labels = materialize(labels, "clusters")
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("stock_id", "cluster_id", "cluster_size")
 
 
 def twin_sector_proposals(stocks: DataFrame, clusters: DataFrame) -> DataFrame:
