@@ -108,9 +108,12 @@ def sector_industry_pieces(c) -> Column:
 
 
 def search_hits(body) -> Column:
-    """A search body parsed as a JSON array of objects with ``url``, else NULL."""
+    """A search body parsed as a JSON array of objects with ``url``, else NULL.
+
+    Text after the array, single quotes and elements that aren't objects make
+    the body malformed."""
     b = col_of(body)
-    return F.when(
-        F.json_array_length(b).isNotNull(),
-        F.from_json(b, "array<struct<url:string>>"),
-    )
+    hits = F.from_json(b, "array<struct<url:string>>", {"allowSingleQuotes": "false"})
+    items = F.from_json(b, "array<string>", {"allowSingleQuotes": "false"})
+    objects = F.forall(items, lambda item: F.coalesce(F.trim(item).startswith("{"), F.lit(False)))
+    return F.when(F.json_array_length(b).isNotNull() & trim_space(b).endswith("]") & objects, hits)
