@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.clock import parse_as_of
+from ..sources.store import materialize
 from ..sources.tables import METRIC_COLUMNS
 
 # Buckets a hot group is split into before a per-group top-k, so one huge
@@ -176,31 +178,39 @@ def approx_metric_quantiles(long: DataFrame, accuracy: int = 10000) -> DataFrame
     return q.select("metric", "year", "n", F.get("_q", 0).alias("p50"), F.get("_q", 1).alias("p90"))
 
 
-def sales_forecast(wide: DataFrame, window_years: int = 5) -> DataFrame:
-    """Next year's sales per stock from a least-squares trend over its last
-    ``window_years`` reported years (the last value when only one year exists).
+def sales_forecast(wide: DataFrame, as_of, half_life_years: float = 3.0) -> DataFrame:
+    """Next year's sales per stock from a trend over its whole history.
 
-    The fit is closed-form aggregates (covariance over variance), so each
-    stock's history is reduced map-side without collecting it."""
-    s = wide.filter(F.col("sales").isNotNull()).select("stock_id", "year", "sales").dropDuplicates(["stock_id", "year"])
-    last = s.groupBy("stock_id").agg(F.max("year").alias("last_year"))
-    recent = s.join(last, "stock_id").filter(F.col("year") > F.col("last_year") - window_years)
-    fit = recent.groupBy("stock_id", "last_year").agg(
-        F.count(F.lit(1)).alias("n_years"),
-        F.avg("year").alias("_my"),
-        F.avg("sales").alias("_ms"),
-        F.covar_pop("year", "sales").alias("_cov"),
-        F.var_pop("year").alias("_var"),
+    The trend is a weighted least-squares line in which a year counts half as
+    much as one ``half_life_years`` later. Rows of the year of ``as_of`` or
+    later hold trailing twelve months, not a finished fiscal year, and are
+    left out. Sales can't fall below zero, so neither can the forecast; one
+    year of history repeats itself. The fit is made of sums that are combined
+    map-side, so no stock's history is collected."""
+    this_year = parse_as_of(as_of).year
+    age = F.lit(this_year) - F.col("year")
+    s = wide.filter(F.col("sales").isNotNull() & (F.col("year") < this_year)).select(
+        "stock_id", "year", "sales", (-age).cast("double").alias("_x"), F.pow(F.lit(0.5), age / half_life_years).alias("_w")
+    )
+    fit = s.groupBy("stock_id").agg(
+        F.max("year").alias("last_year"),
         F.max_by("sales", "year").alias("last_sales"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.sum("_w").alias("_n"),
+        (F.sum(F.col("_w") * F.col("_x")) / F.sum("_w")).alias("_mx"),
+        (F.sum(F.col("_w") * F.col("sales")) / F.sum("_w")).alias("_my"),
+        F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("_xx"),
+        F.sum(F.col("_w") * F.col("_x") * F.col("sales")).alias("_xy"),
     )
-    slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
+    spread = F.col("_xx") - F.col("_n") * F.col("_mx") * F.col("_mx")
+    slope = F.when(F.col("n_years") > 1, (F.col("_xy") - F.col("_n") * F.col("_mx") * F.col("_my")) / spread).otherwise(F.lit(0.0))
     target = F.col("last_year") + 1
-    forecast = F.col("_ms") + slope * (target - F.col("_my"))
+    forecast = F.col("_my") + slope * (target - this_year - F.col("_mx"))
     return fit.select(
         "stock_id", "last_year", "last_sales", "n_years",
         target.cast("int").alias("forecast_year"),
         slope.alias("trend_per_year"),
-        forecast.alias("sales_forecast"),
+        F.greatest(forecast, F.lit(0.0)).alias("sales_forecast"),
     )
 
 
@@ -230,7 +240,6 @@ def crawl_status_daily(responses: DataFrame) -> DataFrame:
 
 def refetch_hotspots(responses: DataFrame, min_responses: int = 3) -> DataFrame:
     d = distinct_responses(responses)
-    total = d.count()
     per = d.groupBy("stock_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count(F.when(F.col("status") == 200, 1)).alias("n_200"),
@@ -238,6 +247,9 @@ def refetch_hotspots(responses: DataFrame, min_responses: int = 3) -> DataFrame:
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),
     )
+    # The log's size is the sum of the per-stock counts, so the log is read once.
+    per = materialize(per, "refetches")
+    total = per.agg(F.sum("n_responses")).first()[0] or 0
     return per.filter(F.col("n_responses") >= min_responses).withColumn(
         "share", F.col("n_responses") / F.lit(float(total))
     )

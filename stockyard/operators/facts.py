@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from ..sources.tables import METRIC_COLUMNS
 
 
-def distinct_fact_rows(wide: DataFrame) -> DataFrame:
-    """The wide table with repeated (stock_id, year) copies dropped."""
-    return wide.dropDuplicates(["stock_id", "year"])
-
-
 def fundamentals_long(wide: DataFrame, metrics: list[str] = METRIC_COLUMNS) -> DataFrame:
     """One row per non-NULL metric cell: stock_id, year, metric, value.
 
@@ -27,7 +22,7 @@ def fundamentals_long(wide: DataFrame, metrics: list[str] = METRIC_COLUMNS) -> D
 
 def stored_facts(wide: DataFrame) -> DataFrame:
     """Long facts of the store, with NULL flags (their origin is unknown)."""
-    return fundamentals_long(distinct_fact_rows(wide)).select(
+    return fundamentals_long(wide).select(
         "stock_id", "year", "metric", "value",
         F.lit(None).cast("boolean").alias("is_filled"),
         F.lit(None).cast("boolean").alias("is_ttm"),

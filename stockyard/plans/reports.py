@@ -13,11 +13,11 @@ from .defaults import AS_OF, FACT_YEAR, INDEX_ID
 
 
 def _long(t: Tables) -> DataFrame:
-    return facts.fundamentals_long(facts.distinct_fact_rows(t.yearly_financials))
+    return facts.fundamentals_long(t.yearly_financials)
 
 
 def _wide(t: Tables) -> DataFrame:
-    return facts.distinct_fact_rows(t.yearly_financials)
+    return t.yearly_financials
 
 
 def metric_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_metric_quantiles(_long(Tables(spark, data_dir)))
 
 
-def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next year's sales per company from the trend of its recent history."""
-    return analytics.sales_forecast(_wide(Tables(spark, data_dir)))
+def sales_forecast(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Next year's sales per company from the trend of its whole history."""
+    return analytics.sales_forecast(_wide(Tables(spark, data_dir)), as_of)
 
 
 def usable_responses(spark: SparkSession, data_dir: str) -> DataFrame:

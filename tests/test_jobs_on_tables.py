@@ -348,15 +348,17 @@ def test_profiles_agree_with_enriched_master(spark, small_dir):
 def test_sales_forecast_matches_least_squares(spark, ddir):
     import numpy as np
     w = pdf(ddir, "yearly_financials").drop_duplicates(["stock_id", "year"])
-    w = w[w.sales.notna()]
+    # The year of the clock and later ones hold trailing twelve months.
+    w = w[w.sales.notna() & (w.year < 2027)]
     got = {r.stock_id: r for r in reports.sales_forecast(spark, ddir).collect()}
     assert set(got) == set(w.stock_id)
     for sid, g in w.groupby("stock_id"):
         last = g.year.max()
-        recent = g[g.year > last - 5]
-        x, y = recent.year.to_numpy(float), recent.sales.to_numpy(float)
-        slope = np.polyfit(x, y, 1)[0] if len(x) > 1 else 0.0
-        exp = y.mean() + slope * (last + 1 - x.mean())
+        x, y = g.year.to_numpy(float), g.sales.to_numpy(float)
+        # polyfit squares its weights; a year counts half as much as one three years later.
+        weight = 0.5 ** ((2027 - x) / 3)
+        line = np.polyfit(x - 2027, y, 1, w=np.sqrt(weight)) if len(x) > 1 else [0.0, y[0]]
+        exp = max(0.0, np.polyval(line, last + 1 - 2027))
         r = got[sid]
         assert r.forecast_year == last + 1 and r.n_years == len(x)
         assert math.isclose(r.sales_forecast, exp, rel_tol=1e-6, abs_tol=1e-6)
