@@ -45,7 +45,7 @@ def sector_worklist(stale: DataFrame, base_url: str) -> DataFrame:
     order = Window.orderBy(F.desc("n"), F.asc_nulls_last("sector"))
     ranks = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return (
-        work.join(F.broadcast(ranks).withColumnRenamed("sector", "_sector"),
+        work.join(ranks.withColumnRenamed("sector", "_sector"),
                   work["sector"].eqNullSafe(F.col("_sector")))
         .select("sector", "n", "work", "rank")
     )
@@ -58,7 +58,7 @@ def stale_worklist_flat(stale: DataFrame, base_url: str) -> DataFrame:
     counts = stale.groupBy("sector").agg(F.count("symbol").alias("n"))
     order = Window.orderBy(F.desc("n"), F.asc_nulls_last("sector"))
     ranks = counts.withColumn("sector_rank", F.row_number().over(order).cast("int"))
-    j = stale.join(F.broadcast(ranks).withColumnRenamed("sector", "_sector"),
+    j = stale.join(ranks.withColumnRenamed("sector", "_sector"),
                    stale["sector"].eqNullSafe(F.col("_sector")))
     return j.select(
         "sector", "sector_rank", "stock_id", "symbol", consolidated_url(base_url, "symbol").alias("url")
@@ -87,8 +87,11 @@ def page_coverage_by_index(stocks: DataFrame, snapshots: DataFrame, as_of, days:
 
 def recent_pages(snapshots: DataFrame, as_of, days: int = RECENT_DAYS) -> DataFrame:
     """Saved pages strictly younger than ``days`` (a month is 30 days), by stock_id."""
-    return (
-        snapshots.filter(F.col("modifiedon").isNotNull() & younger_than("modifiedon", as_of, days))
-        .select("stock_id", "html", "modifiedon")
-        .orderBy("stock_id")
+    return younger_pages(snapshots, as_of, days).orderBy("stock_id")
+
+
+def younger_pages(snapshots: DataFrame, as_of, days: int = RECENT_DAYS) -> DataFrame:
+    """The pages of ``recent_pages`` in no order, so that none of them moves."""
+    return snapshots.filter(F.col("modifiedon").isNotNull() & younger_than("modifiedon", as_of, days)).select(
+        "stock_id", "html", "modifiedon"
     )

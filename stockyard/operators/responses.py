@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 BASES = ("consolidated", "standalone")
 
 RESPONSE_COLUMNS = ["stock_id", "basis", "url", "status", "html", "fetched_at", "landed_at"]
@@ -39,21 +41,29 @@ def quarantined_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(~F.col("basis").isin(*BASES) | F.col("basis").isNull())
 
 
-def current_responses(responses: DataFrame) -> DataFrame:
+def current_responses(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """One row per (stock_id, basis): the current response plus ``usable``.
 
-    The winner is a max over a sort key, so Spark combines partial maxima
-    map-side; a stock that dominates the log never lands whole in one task,
-    and the result depends only on fetched_at order, not on landing order.
+    The winner is a max over a sort key in which a digest stands for the page
+    text. Partial maxima are combined map-side, so a stock that dominates the
+    log never lands whole in one task, and the result depends only on
+    fetched_at order, not on landing order. With ``only`` (stock_id), other
+    stocks are dropped at this stage. Page texts are fetched last, for the
+    winners alone.
     """
-    best = (
-        responses.filter(F.col("basis").isin(*BASES))
-        .groupBy("stock_id", "basis")
-        .agg(F.max(response_order_key()).alias("r"))
+    log = responses.filter(F.col("basis").isin(*BASES)).withColumn("_digest", F.coalesce(F.sha2("html", 256), F.lit("")))
+    key = F.struct(
+        "fetched_at", "landed_at", (F.col("status") == 200).alias("is_200"),
+        F.coalesce(F.length("html"), F.lit(-1)).alias("html_len"), "_digest", "url", "status",
     )
-    return best.select(
-        "stock_id", "basis", "r.url", "r.status", "r.html", "r.fetched_at", "r.landed_at",
-    ).withColumn("usable", is_usable())
+    best = log.groupBy("stock_id", "basis").agg(F.max(key).alias("r"))
+    if only is not None:
+        best = best.join(only.select("stock_id"), "stock_id", "left_semi")
+    keys = ["stock_id", "basis", "fetched_at", "landed_at", "_digest", "url", "status"]
+    best = materialize(best.select("stock_id", "basis", *(f"r.{name}" for name in keys[2:])), "winners")
+    # Verbatim repeats of a winner all match; they are equal, so any of them will do.
+    found = log.join(best, keys, "left_semi").dropDuplicates(["stock_id", "basis"])
+    return found.select(*RESPONSE_COLUMNS).withColumn("usable", is_usable())
 
 
 def choose_basis(stale: DataFrame, current: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def identity_clusters(t: Tables, base_url: str = BASE_URL) -> DataFrame:
         .select("stock_id", F.concat(F.lit("isin:"), "isin_number").alias("key"))
         .unionByName(urls.select("stock_id", F.concat(F.lit("url:"), "url").alias("key")))
     )
-    return identity.connected_components(master.select("stock_id"), memberships)
+    return identity.company_clusters(master.select("stock_id"), memberships)
 
 
 def company_identity_clusters(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
@@ -66,8 +66,7 @@ def sector_classifier(spark: SparkSession, data_dir: str, holdout_modulus: int =
     rows = todo.withColumn("held_out", F.lit(False)).unionByName(
         labelled.filter(held).select("stock_id", "about").withColumn("held_out", F.lit(True))
     )
-    pred = classify.predict_sectors(model, rows.select("stock_id", "about"))
-    return pred.join(rows.select("stock_id", "held_out"), "stock_id")
+    return classify.predict_sectors(model, rows)
 
 
 def rejected_records(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF,
@@ -81,12 +80,12 @@ def rejected_records(spark: SparkSession, data_dir: str, index_id: int = INDEX_I
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("item"),
         "reason",
     )
-    current = responses.current_responses(t.fetch_responses)
+    current = store.materialize(responses.current_responses(t.fetch_responses), "current_responses")
     enrich = stock_jobs.enrichment(t.stock_master, t.search_results, current, index_id, base_url)
     not_enriched = enrich.filter(F.col("reason").isNotNull()).select(
         F.lit("enrich").alias("stage"), F.col("stock_id").cast("string").alias("item"), "reason"
     )
-    refresh = FundamentalsRefresh(spark, data_dir, index_id, as_of)
+    refresh = FundamentalsRefresh(spark, data_dir, index_id, as_of, responses_now=current)
     statements = refresh.rejected().select(
         F.lit("statements").alias("stage"), F.col("stock_id").cast("string").alias("item"), "reason"
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import parse_as_of
 from ..operators import facts as facts_ops
 from ..operators import html, merge, refresh, responses, statements
-from ..session import new_output_dir, work_dir
+from ..session import new_output_dir, state_dir
 from ..sources import store
 from ..sources.tables import Tables
 from .defaults import AS_OF, INDEX_ID
@@ -87,17 +87,23 @@ def page_verdict(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 # ------------------------------------------------------------ the refresh
 
+INPUTS = ("stock_master", "page_snapshots", "yearly_financials", "fetch_responses")
+
+
 def _run_dir(spark: SparkSession, data_dir: str, index_id: int, as_of) -> str:
-    ident = f"{data_dir}|{index_id}|{parse_as_of(as_of).isoformat()}"
-    return f"{work_dir(spark)}/fundamentals-refresh/{hashlib.sha1(ident.encode()).hexdigest()[:16]}"
+    """The folder of one run: the same after a restart, another once the inputs changed."""
+    files = store.input_state(spark, *(f"{data_dir}/{name}.parquet" for name in INPUTS))
+    ident = f"{data_dir}|{index_id}|{parse_as_of(as_of).isoformat()}|{files}"
+    return state_dir(spark, f"fundamentals-refresh/{hashlib.sha1(ident.encode()).hexdigest()[:16]}")
 
 
 class FundamentalsRefresh:
     """One refresh of an index's stale stocks at clock ``as_of``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF,
-                 run_dir: str | None = None):
+                 run_dir: str | None = None, responses_now: DataFrame | None = None):
         self.spark = spark
+        self.responses_now = responses_now
         self.tables = Tables(spark, data_dir)
         self.index_id = index_id
         self.as_of = as_of
@@ -120,14 +126,13 @@ class FundamentalsRefresh:
         return refresh.stale_stocks(t.stock_master, t.page_snapshots, self.index_id, self.as_of)
 
     def current(self) -> DataFrame:
-        """Current responses of stale stocks.
-
-        The latest response per (stock, basis) is taken first, so refetches
-        of one stock collapse in each map task's partial aggregate before
-        any shuffle; only then are the results matched to the stale stocks."""
-        return self._stage("current", lambda: responses.current_responses(self.tables.fetch_responses).join(
-            self.stale().select("stock_id"), "stock_id", "left_semi"
-        ))
+        """Current responses of stale stocks, selected before any page text moves."""
+        def build():
+            stale = self.stale().select("stock_id")
+            if self.responses_now is not None:
+                return self.responses_now.join(stale, "stock_id", "left_semi")
+            return responses.current_responses(self.tables.fetch_responses, only=stale)
+        return self._stage("current", build)
 
     def analyzed(self) -> DataFrame:
         return self._stage("parsed", lambda: analyzed_pages(self.current().filter("usable"), self.as_of))
@@ -245,7 +250,7 @@ def pivot_fundamentals(spark: SparkSession, data_dir: str, index_id: int = INDEX
 
 def fundamentals_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide facts as one row per stock, year and metric."""
-    return facts_ops.fundamentals_long(facts_ops.distinct_fact_rows(Tables(spark, data_dir).yearly_financials))
+    return facts_ops.fundamentals_long(Tables(spark, data_dir).yearly_financials)
 
 
 # ----------------------------------------------------------------- replay
@@ -260,7 +265,7 @@ class FundamentalsReplay:
         self.run_dir = new_output_dir(spark, "fundamentals-replay")
 
     def analyzed(self) -> DataFrame:
-        pages = refresh.recent_pages(self.tables.page_snapshots, self.as_of).withColumn(
+        pages = refresh.younger_pages(self.tables.page_snapshots, self.as_of).withColumn(
             "basis", F.lit("snapshot")
         )
         return store.write_snapshot(analyzed_pages(pages, self.as_of), f"{self.run_dir}/parsed")

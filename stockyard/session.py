@@ -56,6 +56,14 @@ def work_dir(spark: SparkSession) -> str:
     )
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """The folder of lasting state ``name``: the same for every application
+    with the same ``spark.checkpoint.dir``, so a restarted job finds what it
+    committed. Without that setting it lasts as long as the session."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or work_dir(spark)).rstrip('/')}/state/{name}"
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder under the work dir that no earlier run has used."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"

@@ -31,6 +31,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def input_state(spark: SparkSession, *paths: str) -> str:
+    """Names, sizes and times of the files under ``paths``: differs once data changed."""
+    found = []
+    for path in paths:
+        fs, p = _path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return repr(sorted(found))
+
+
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a folder that must not exist yet; read it back."""
     df.write.mode("errorifexists").parquet(path)
