@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import endpoints as ep
 from ..operators.merge import global_row_number
-from ..session import new_output_dir
+from ..session import state_dir
 from ..sources import store
 from ..sources.tables import Tables
 from .defaults import PROTOCOL
@@ -43,7 +43,7 @@ def write_proxy_lists(entries: DataFrame, root: str) -> str:
     (``<version>/list_name=<name>/part-*``); see ``store.write_lines``."""
     path = store.new_version_path(root)
     (
-        entries.repartition("list_name")
+        entries.repartitionByRange("list_name", "line_no")
         .sortWithinPartitions("list_name", "line_no")
         .select("list_name", "entry")
         .write.mode("errorifexists")
@@ -56,7 +56,7 @@ def write_proxy_lists(entries: DataFrame, root: str) -> str:
 def proxy_list_entries(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Trimmed entries of the saved lists; the lists are written back as a new version."""
     entries = ep.list_entries(Tables(spark, data_dir).proxy_lines)
-    write_proxy_lists(entries, out_root or new_output_dir(spark, "proxy-lists"))
+    write_proxy_lists(entries, out_root or state_dir(spark, "proxy-lists"))
     return entries
 
 
@@ -71,7 +71,7 @@ def refresh_proxy_list(spark: SparkSession, data_dir: str, protocol: str = PROTO
     )
     ranked = store.materialize(ranked, "proxy-list-ranked")
     store.write_lines(ranked.orderBy("position"), "endpoint",
-                      out_root or new_output_dir(spark, f"proxy-list-{protocol}"))
+                      out_root or state_dir(spark, f"proxy-list-{protocol}"))
     return ranked
 
 
