@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import html, listing, merge, responses, sessions, statements
 from ..operators.facts import stored_facts
-from ..sources.store import BatchLog
+from ..sources.store import BatchLog, new_version_path, write_snapshot
 from ..sources.tables import SCHEMAS
 
 LATE_AFTER = "24 hours"
@@ -125,24 +125,29 @@ def fetch_status_windows_stream(spark: SparkSession, landing_dir: str, out_root:
         src.filter(~is_late)
         .withColumn("_event", F.col("fetched_at").cast("timestamp"))
         .withWatermark("_event", LATE_AFTER)
-        .dropDuplicates(["stock_id", "basis", "url", "status", "_event", "landed_at", "_digest", "_null"])
+        .dropDuplicates(["stock_id", "basis", "url", "status", "_event", "fetched_at", "landed_at", "_digest", "_null"])
     )
-    counts = on_time.groupBy(F.window("_event", WINDOW), "status", "stock_id").agg(
+    # Zones off the full hour shift the watermark's windows, so the hour itself is a key too.
+    counts = on_time.groupBy(F.window("_event", WINDOW), _hour("fetched_at").alias("hour"), "status", "stock_id").agg(
         F.count(F.lit(1)).alias("n")
-    ).select(F.col("window.start").alias("window_start"), "status", "stock_id", "n")
+    ).select(F.col("window.start").alias("window_start"), "hour", "status", "stock_id", "n")
     run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: counts_log.write(b, i)),
         paths.checkpoint)
     return status_windows_table(spark, out_root)
 
 
+def _hour(name: str) -> Column:
+    """The start of the hour of a time without zone, whatever the session's zone."""
+    return F.date_trunc("hour", name).cast("timestamp_ntz")
+
+
 def status_windows_table(spark: SparkSession, out_root: str) -> DataFrame:
-    per_stock = StreamPaths(out_root).log(spark, "counts").latest_per_key(["window_start", "status", "stock_id"])
-    return per_stock.groupBy("window_start", "status").agg(
+    per_stock = StreamPaths(out_root).log(spark, "counts").latest_per_key(["window_start", "hour", "status", "stock_id"])
+    return per_stock.groupBy("hour", "status").agg(
         F.sum("n").cast("bigint").alias("n_responses"),
-        F.count(F.lit(1)).cast("bigint").alias("n_stocks"),
+        F.count_distinct("stock_id").cast("bigint").alias("n_stocks"),
     ).select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"),
-        (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).cast("timestamp_ntz").alias("window_end"),
+        F.col("hour").alias("window_start"), (F.col("hour") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
         "status", "n_responses", "n_stocks",
     )
 
@@ -199,20 +204,29 @@ def listing_ingest_stream(spark: SparkSession, landing_dir: str, stocks: DataFra
                           index_ids: tuple[int, ...] | None = None, files_per_batch: int = 1) -> DataFrame:
     """Insert new listings into the stock master as listing files land.
 
-    Each landed file holds all lines of one listing file, so a micro-batch
-    always sees whole files with their headers. Bad lines go to the
-    ``quarantine`` log; accepted records whose (index_id, symbol) is new are
+    A listing file may land in parts and in any order. Its lines are kept in
+    the ``lines`` log, and the file is processed once they run from line 1,
+    the header, without a gap; lines that land after that are added when
+    they close the next gap. Bad lines go to the ``quarantine`` log; accepted records whose (index_id, symbol) is new are
     appended to ``new_stocks`` with ids above every id given so far.
     ``index_ids`` limits which indexes' records are inserted.
     """
     paths = StreamPaths(out_root)
-    new_log, bad_log = paths.log(spark, "new_stocks"), paths.log(spark, "quarantine")
+    new_log, bad_log, lines_log = (paths.log(spark, name) for name in ("new_stocks", "quarantine", "lines"))
     src = landing_stream(spark, landing_dir, "listing_lines", files_per_batch)
     base = stocks.select(*merge.STOCK_COLUMNS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = listing.parse_listing_lines(batch)
-        bad_log.write(parsed.filter(F.col("reason").isNotNull()), batch_id)
+        lines_log.write(batch, batch_id)
+        touched = batch.select("file_name").distinct()
+        lines = lines_log.read().drop("batch_id", "attempt").join(touched, "file_name", "left_semi")
+        whole = lines.groupBy("file_name").agg(F.count_distinct("line_no").alias("n"), F.min("line_no").alias("low"), F.max("line_no").alias("high"))
+        whole = whole.filter("low = 1 and n = high").select("file_name")
+        parsed = listing.parse_listing_lines(lines.join(whole, "file_name", "left_semi"))
+        bad, seen = parsed.filter(F.col("reason").isNotNull()), bad_log.read()
+        if seen is not None:
+            bad = bad.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        bad_log.write(bad, batch_id)
         added = new_log.read()
         current = base if added is None else base.unionByName(added.select(*merge.STOCK_COLUMNS))
         records = listing.listing_records(parsed)
@@ -273,9 +287,21 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
         pages_log.write(current.join(keep, statements.PAGE_KEYS, "left_semi").select("stock_id", "html"), batch_id)
 
     run(best.writeStream.outputMode("update").foreachBatch(apply), paths.checkpoint)
+    write_snapshot(stream_rejections(spark, out_root, stale_ids), new_version_path(f"{out_root}/rejected"))
     return refreshed_facts(spark, out_root, stored_wide)
 
 
+def stream_rejections(spark: SparkSession, out_root: str, stale_ids: DataFrame) -> DataFrame:
+    """(stock_id, reason) of the stale stocks without facts from what has landed
+    so far; ``no_response`` where nothing has landed for a stock."""
+    log = StreamPaths(out_root).log(spark, "decisions").latest_per_key(["stock_id"])
+    if log is None:
+        return stale_ids.select("stock_id", F.lit("no_response").alias("reason"))
+    decided = log.select("stock_id", "reason", F.lit(True).alias("_decided"))
+    reason = F.when(F.col("_decided").isNull(), "no_response").otherwise(F.col("reason"))
+    return stale_ids.join(decided, "stock_id", "left").select("stock_id", reason.alias("reason")).filter("reason is not null")
+
+
 def refreshed_facts(spark: SparkSession, out_root: str, stored_wide: DataFrame) -> DataFrame:
     """The stored facts with each stock's newest decided page facts merged in."""
     paths = StreamPaths(out_root)
