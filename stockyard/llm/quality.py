@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,7 +75,7 @@ def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-2, balance
     With ``balanced``, both classes weigh the same, so that the rarer one is
     learnt too."""
     mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-3
-    x = np.hstack([(features - mean) / spread, np.ones((len(features), 1))]).astype(np.float32)
+    x = np.hstack([(features - mean) / spread, np.ones((len(features), 1), np.float32)]).astype(np.float32, copy=False)
     share = np.clip(labels.mean(), 1e-6, 1 - 1e-6) if balanced else 0.5
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / len(labels)
     v = np.ones(x.shape[1], np.float32)
@@ -154,14 +155,23 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[View, View] | None:
     others = docs.select("doc_id").filter("doc_id is not null").join(marked, "doc_id", "left_anti").withColumn("label", F.lit(-1))
     # Both sides are limited to a fixed number of ids, so they may be broadcast.
     chosen = few(marked, LABELLED).unionByName(few(others, UNLABELLED))
-    rows = _features(docs.join(F.broadcast(chosen), "doc_id")).collect()
-    label = np.array([r.label for r in rows])
-    if not ((label == 0).any() and (label == 1).any()):
-        return None
-    order = np.argsort([xxhash.xxh32_intdigest(r.text_view + r.page_view) for r in rows], kind="stable")
-    label = label[order]
-    views = [np.stack([np.frombuffer(rows[i][name], np.float32) for i in order]) for name in ("text_view", "page_view")]
-    return co_train(tuple(v[label >= 0] for v in views), label[label >= 0], tuple(v[label < 0] for v in views))
+    # The sample is bounded, so one task can hold it; the driver only gets the fitted weights.
+    fitted = _features(docs.join(F.broadcast(chosen), "doc_id")).repartition(1).mapInArrow(_fit_sample, "models binary").first()
+    return pickle.loads(fitted.models) if fitted else None
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fitted views of all rows, as one row; none without labels of both classes."""
+    rows = pa.Table.from_batches(list(batches), pa.schema([("label", pa.int32()), ("text_view", pa.binary()), ("page_view", pa.binary())]))
+    label = rows.column("label").to_numpy()
+    if (label == 0).any() and (label == 1).any():
+        texts, pages = rows.column("text_view").to_pylist(), rows.column("page_view").to_pylist()
+        # A fixed order makes reruns agree.
+        order = np.argsort([xxhash.xxh64_intdigest(text + page) for text, page in zip(texts, pages)], kind="stable")
+        label = label[order]
+        views = [np.stack([np.frombuffer(view[i], np.float32) for i in order]) for view in (texts, pages)]
+        models = co_train(tuple(v[label >= 0] for v in views), label[label >= 0], tuple(v[label < 0] for v in views))
+        yield pa.record_batch([pa.array([pickle.dumps(models)], pa.binary())], ["models"])
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
