@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens merged by one query, which bounds its memory.
-WORDS_PER_QUERY = 40_000
+WORDS_PER_QUERY = 20_000
 #: Bytes from which a pre-token is merged by LONG_MERGES.
 LONG_WORD = 200
 #: Text that a worker splits before it merges the new pre-tokens.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Entries of a worker's cache of encoded pre-tokens; a full cache starts anew.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 400_000
 
 #: Rows of ``bytes`` are (pos, token), pos being word * 2^20 + place. Each
 #: round joins neighbouring tokens with the merge table and contracts every
