@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import METRIC_COLUMNS
@@ -42,3 +42,50 @@ def pivot_fundamentals(facts: DataFrame, metrics: list[str] = METRIC_COLUMNS) ->
         .agg(F.first("value"))
     )
     return wide.select("stock_id", "year", *[F.col(m).cast("double").alias(m) for m in metrics])
+
+
+def audit_facts(pages: DataFrame, facts: DataFrame, wide: DataFrame) -> DataFrame:
+    """Per page (stock_id, problem): how many of its facts there are, how many
+    the store lacks, and how many it holds with another value."""
+    stored = fundamentals_long(wide).withColumnRenamed("value", "_stored")
+    compared = facts.select("stock_id", "year", "metric", "value").join(stored, ["stock_id", "year", "metric"], "left")
+    counts = compared.groupBy("stock_id").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count_if(F.col("_stored").isNull()).alias("n_missing"),
+        F.count_if(F.col("_stored") != F.col("value")).alias("n_different"),
+    )
+    return pages.select("stock_id", "problem").join(counts, "stock_id", "left").fillna(0, ["n_facts", "n_missing", "n_different"])
+
+
+def fact_versions(facts: DataFrame) -> DataFrame:
+    """When each value of (stock_id, basis, year, metric) was known: one row
+    for the first value and for every value unlike the one before, from its
+    fetched_at until the next one's."""
+    key = ["stock_id", "basis", "year", "metric"]
+    in_time = Window.partitionBy(*key).orderBy("fetched_at")
+    starts = facts.select(
+        *key, "value", F.col("fetched_at").alias("known_from"),
+        (F.lag(F.lit(True)).over(in_time).isNull() | ~F.lag("value").over(in_time).eqNullSafe(F.col("value"))).alias("_starts"),
+    ).filter("_starts")
+    known_to = F.lead("known_from").over(Window.partitionBy(*key).orderBy("known_from"))
+    return starts.select(*key, "value", "known_from", known_to.alias("known_to"))
+
+
+def company_facts(wide: DataFrame, clusters: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """One value per company, year and metric: that of the listing whose page
+    was saved last, ties going to the lowest stock_id.
+
+    Listings without a cluster are companies of their own. The narrow wide
+    rows are joined first and unpivoted after that; the best listing is a max
+    over a sort key, combined map-side."""
+    saved = snapshots.groupBy("stock_id").agg(F.max("modifiedon").alias("_saved"))
+    listings = wide.join(clusters.select("stock_id", "cluster_id"), "stock_id", "left").join(saved, "stock_id", "left")
+    owner = [F.coalesce("cluster_id", "stock_id").alias("company_id"), "stock_id", "year", "_saved"]
+    long = listings.select(*owner, *METRIC_COLUMNS).unpivot(
+        ["company_id", "stock_id", "year", "_saved"], METRIC_COLUMNS, "metric", "value"
+    ).filter(F.col("value").isNotNull())
+    # A null date sorts below any date.
+    best = F.max(F.struct("_saved", (-F.col("stock_id")).alias("_first"), "value"))
+    return long.groupBy("company_id", "year", "metric").agg(
+        best.alias("b"), F.count(F.lit(1)).alias("n_listings"), (F.min("value") == F.max("value")).alias("listings_agree")
+    ).select("company_id", "year", "metric", "b.value", (-F.col("b._first")).alias("source_stock_id"), "n_listings", "listings_agree")

@@ -12,15 +12,16 @@ STALE_DAYS = 15
 RECENT_DAYS = 30
 
 
-def stale_stocks(stocks: DataFrame, snapshots: DataFrame, index_id: int, as_of, days: int = STALE_DAYS) -> DataFrame:
-    """Stocks of one index with no saved page, or a dated page older than ``days``.
+def stale_stocks(stocks: DataFrame, snapshots: DataFrame, index_id: int | None, as_of, days: int = STALE_DAYS) -> DataFrame:
+    """Stocks of one index, or of every index if it is None, with no saved page
+    or a dated page older than ``days``.
 
     A saved page with a NULL date is not stale. Only the snapshot keys and
     dates are read, never the stored HTML.
     """
     pages = snapshots.select("stock_id", "modifiedon", F.lit(True).alias("_has_page"))
     return (
-        stocks.filter(F.col("index_id") == index_id)
+        stocks.filter(F.col("index_id").isNotNull() if index_id is None else F.col("index_id") == index_id)
         .join(pages, "stock_id", "left")
         .filter(F.col("_has_page").isNull() | older_than("modifiedon", as_of, days))
         .drop("_has_page", "modifiedon")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
@@ -41,47 +43,55 @@ def quarantined_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(~F.col("basis").isin(*BASES) | F.col("basis").isNull())
 
 
-def current_responses(responses: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def current_responses(responses: DataFrame, only: DataFrame | None = None, per: Sequence[str] = ()) -> DataFrame:
     """One row per (stock_id, basis): the current response plus ``usable``.
+    With ``per``, each value of those columns has a current response of its own.
 
     The winner is a max over a sort key in which a digest stands for the page
     text. Partial maxima are combined map-side, so a stock that dominates the
     log never lands whole in one task, and the result depends only on
-    fetched_at order, not on landing order. With ``only`` (stock_id), other
-    stocks are dropped at this stage. Page texts are fetched last, for the
-    winners alone.
+    fetched_at order, not on landing order. With ``only``, keys that it lacks
+    are dropped at this stage. Page texts are fetched last, for the winners
+    alone.
     """
     log = responses.filter(F.col("basis").isin(*BASES)).withColumn("_digest", F.coalesce(F.sha2("html", 256), F.lit("")))
     key = F.struct(
         "fetched_at", "landed_at", (F.col("status") == 200).alias("is_200"),
         F.coalesce(F.length("html"), F.lit(-1)).alias("html_len"), "_digest", "url", "status",
     )
-    best = log.groupBy("stock_id", "basis").agg(F.max(key).alias("r"))
+    keys = ["stock_id", "basis", *per]
+    best = log.groupBy(*keys).agg(F.max(key).alias("r"))
     if only is not None:
-        best = best.join(only.select("stock_id"), "stock_id", "left_semi")
-    keys = ["stock_id", "basis", "fetched_at", "landed_at", "_digest", "url", "status"]
-    best = materialize(best.select("stock_id", "basis", *(f"r.{name}" for name in keys[2:])), "winners")
+        best = best.join(only, only.columns, "left_semi")
+    version = [name for name in ("fetched_at", "landed_at", "_digest", "url", "status") if name not in keys]
+    best = materialize(best.select(*keys, *(f"r.{name}" for name in version)), "winners")
+    same = F.lit(True)
+    for name in [*keys, *version]:
+        same &= log[name].eqNullSafe(best[name])
     # Verbatim repeats of a winner all match; they are equal, so any of them will do.
-    found = log.join(best, keys, "left_semi").dropDuplicates(["stock_id", "basis"])
-    return found.select(*RESPONSE_COLUMNS).withColumn("usable", is_usable())
+    found = log.join(best, same, "left_semi").dropDuplicates(keys)
+    columns = [*RESPONSE_COLUMNS, *(name for name in per if name not in RESPONSE_COLUMNS)]
+    return found.select(*columns).withColumn("usable", is_usable())
 
 
-def choose_basis(stale: DataFrame, current: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Per stale stock: the basis whose page is used, or the reason for none.
+def choose_basis(stale: DataFrame, current: DataFrame, verdicts: DataFrame, keys: Sequence[str] = ("stock_id",)) -> DataFrame:
+    """Per row of ``stale``: the basis whose page is used, or the reason for none.
 
     Consolidated is used when its verdict is 'ok'. Only a 'doubtful'
     consolidated page falls back to an 'ok' standalone page; a consolidated
     response that is missing, not 200, empty or broken is the reason itself.
+    Responses and verdicts belong to the row with the same ``keys``.
     """
-    judged = current.join(verdicts, ["stock_id", "basis"], "left").select(
-        "stock_id", "basis",
+    keys = list(keys)
+    judged = current.join(verdicts, [*keys, "basis"], "left").select(
+        *keys, "basis",
         F.struct("status", "usable", "verdict").alias("v"),
     )
-    per_stock = judged.groupBy("stock_id").agg(
+    per_stock = judged.groupBy(*keys).agg(
         F.max(F.when(F.col("basis") == "consolidated", F.col("v"))).alias("c"),
         F.max(F.when(F.col("basis") == "standalone", F.col("v"))).alias("s"),
     )
-    j = stale.select("stock_id").join(per_stock, "stock_id", "left")
+    j = stale.join(per_stock, keys, "left")
     c, s = F.col("c"), F.col("s")
     standalone_ok = s.isNotNull() & (s["status"] == 200) & s["usable"] & (s["verdict"] == "ok")
     basis = (
@@ -97,4 +107,14 @@ def choose_basis(stale: DataFrame, current: DataFrame, verdicts: DataFrame) -> D
         .when(c["verdict"] == "doubtful", F.when(standalone_ok, F.lit(None)).otherwise(F.lit("still_doubtful")))
         .otherwise(c["verdict"])
     )
-    return j.select("stock_id", basis.cast("string").alias("basis"), reason.cast("string").alias("reason"))
+    return j.select(*stale.columns, basis.cast("string").alias("basis"), reason.cast("string").alias("reason"))
+
+
+def fallback_rates(choices: DataFrame) -> DataFrame:
+    """Per refresh (run_day, index_id) and outcome (the basis used, or the
+    reason for none): its stocks, all stocks of the refresh, and their ratio."""
+    counts = choices.groupBy("run_day", "index_id", F.coalesce("basis", "reason").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("n_stocks")
+    )
+    requested = F.sum("n_stocks").over(Window.partitionBy("run_day", "index_id"))
+    return counts.withColumn("n_requested", requested).withColumn("rate", F.col("n_stocks") / F.col("n_requested"))

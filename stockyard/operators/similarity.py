@@ -19,11 +19,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 SHINGLE_WORDS = 3
 BANDS = 12
 ROWS_PER_BAND = 8
 
 
+def lower_words(text: Column) -> Column:
+    """The lower-cased words of a text, split at white space."""
+    return F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
+
+
+def copy_groups(stocks: DataFrame) -> DataFrame:
+    """Stocks whose description has the same words as another's: (stock_id,
+    group_id, group_size, n_isins), one row each however often it was copied.
+
+    Groups are counted on digests, combined map-side; descriptions without a
+    word take no part."""
+    words = lower_words(F.col("about"))
+    keyed = stocks.filter(F.size(words) > 0).select(
+        "stock_id", "isin_number", F.sha2(F.array_join(words, " "), 256).alias("_text")
+    )
+    groups = keyed.groupBy("_text").agg(
+        F.min("stock_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"), F.count_distinct("isin_number").alias("n_isins")
+    ).filter("group_size > 1")
+    return keyed.join(groups, "_text").select("stock_id", "group_id", "group_size", "n_isins")
+
+
 def word_shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
     """Distinct 3-word sequences of a lower-cased text split at white space;
     a text of fewer than 3 words is one shingle, itself.
@@ -32,7 +55,7 @@ def word_shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
     in the length of the text."""
     if n != 3:
         raise ValueError("shingles are three words long")
-    words = F.filter(F.split(F.lower(text), r"(?U)\s+"), lambda w: w != "")
+    words = lower_words(text)
     pairs = F.zip_with(words, F.slice(words, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
     triples = F.zip_with(pairs, F.slice(words, 3, 1 << 30), lambda ab, c: F.concat(ab, F.lit(" "), c))
     grams = F.filter(triples, lambda g: g.isNotNull())
@@ -65,6 +88,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.7, bands: int = B
     shingled = docs.select("stock_id", word_shingles(F.col("about")).alias("shingles")).withColumn(
         "text_key", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)
     )
+    shingled = materialize(shingled, "shingles")
     reps = shingled.groupBy("text_key").agg(F.first("shingles").alias("shingles"))
     banded = band_buckets(reps, bands, rows_per_band)
     a, b = banded.alias("a"), banded.alias("b")

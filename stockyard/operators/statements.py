@@ -38,8 +38,14 @@ def analyze_sections(parsed: DataFrame, as_of) -> DataFrame:
       non-TTM years, or there are fewer than two of them.
     * ``status``: the structural error, else 'bad_number', 'short_row',
       'doubtful' (never for shareholding) or 'ok'.
+
+    ``as_of`` is the run's clock, or a column with the run year of each page.
+    None judges pages whatever their age: no section is doubtful.
     """
-    year = parse_as_of(as_of).year
+    if as_of is None or isinstance(as_of, Column):
+        year = as_of
+    else:
+        year = F.lit(parse_as_of(as_of).year)
     df = _stage(parsed, lambda s: s.withField(
         "years_raw", F.transform(s["headers"], lambda h: period_year(h))
     ).withField(
@@ -71,7 +77,8 @@ def analyze_sections(parsed: DataFrame, as_of) -> DataFrame:
         )
     ).withField(
         "doubtful",
-        ~F.exists(s["years_raw"], lambda y: F.coalesce(y.isin(year, year - 1), F.lit(False)))
+        F.lit(False) if year is None else
+        ~F.exists(s["years_raw"], lambda y: F.coalesce((y == year) | (y == year - 1), F.lit(False)))
         | (s["n_years"] < 2),
     ))
     df = _stage(df, lambda s: s.withField(

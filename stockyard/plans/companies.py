@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import classify, identity, listing, responses, search, similarity
+from ..operators import classify, facts, identity, listing, responses, search, similarity
 from ..sources import store
 from ..sources.tables import Tables
 from . import stocks as stock_jobs
@@ -49,6 +49,19 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     return similarity.near_duplicates(docs)
 
 
+def description_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of stocks that carry the same description: copied boilerplate, or
+    listings of one company if they share an ISIN."""
+    return similarity.copy_groups(Tables(spark, data_dir).stock_master)
+
+
+def company_fundamentals(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
+    """One set of yearly facts per company, so that a company listed on several
+    exchanges counts once."""
+    t = Tables(spark, data_dir)
+    return facts.company_facts(t.yearly_financials, identity_clusters(t, base_url), t.page_snapshots)
+
+
 def sector_classifier(spark: SparkSession, data_dir: str, holdout_modulus: int = 5) -> DataFrame:
     """Predicted sector of unenriched stocks from their page description, plus
     predictions for held-out labelled stocks (stock_id divisible by 5)."""
@@ -81,7 +94,9 @@ def rejected_records(spark: SparkSession, data_dir: str, index_id: int = INDEX_I
         "reason",
     )
     current = store.materialize(responses.current_responses(t.fetch_responses), "current_responses")
-    enrich = stock_jobs.enrichment(t.stock_master, t.search_results, current, index_id, base_url)
+    enrich = stock_jobs.enrichment(
+        stock_jobs.unenriched(t.stock_master, index_id), t.search_results, current, base_url
+    )
     not_enriched = enrich.filter(F.col("reason").isNotNull()).select(
         F.lit("enrich").alias("stage"), F.col("stock_id").cast("string").alias("item"), "reason"
     )

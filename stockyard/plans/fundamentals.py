@@ -26,7 +26,7 @@ from ..functions.clock import parse_as_of
 from ..operators import facts as facts_ops
 from ..operators import html, merge, refresh, responses, statements
 from ..session import new_output_dir, state_dir
-from ..sources import store
+from ..sources import files, store
 from ..sources.tables import Tables
 from .defaults import AS_OF, INDEX_ID
 
@@ -98,9 +98,10 @@ def _run_dir(spark: SparkSession, data_dir: str, index_id: int, as_of) -> str:
 
 
 class FundamentalsRefresh:
-    """One refresh of an index's stale stocks at clock ``as_of``."""
+    """One refresh at clock ``as_of`` of the stale stocks of an index, or of
+    every index if it is None. ``responses_now`` replaces the crawl log."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF,
+    def __init__(self, spark: SparkSession, data_dir: str, index_id: int | None = INDEX_ID, as_of=AS_OF,
                  run_dir: str | None = None, responses_now: DataFrame | None = None):
         self.spark = spark
         self.responses_now = responses_now
@@ -139,7 +140,7 @@ class FundamentalsRefresh:
 
     def choice(self) -> DataFrame:
         return self._stage("choice", lambda: responses.choose_basis(
-            self.stale(), self.current(), statements.page_verdicts(self.analyzed())
+            self.stale().select("stock_id"), self.current(), statements.page_verdicts(self.analyzed())
         ))
 
     def chosen(self) -> DataFrame:
@@ -210,6 +211,24 @@ def basis_outcomes(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID,
     )
 
 
+def basis_fallback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stocks of every past refresh fared: shares that used the
+    consolidated page, fell back to standalone, or were rejected, by reason.
+
+    Each day's pages are the responses fetched that day for its listed stocks,
+    judged by that day's clock."""
+    t = Tables(spark, data_dir)
+    asked = t.refresh_requests.select("run_day", "index_id", "stock_id").distinct()
+    log = t.fetch_responses.withColumn("run_day", F.to_date("fetched_at"))
+    current = store.materialize(
+        responses.current_responses(log, only=asked.select("run_day", "stock_id"), per=["run_day"]), "responses-by-day"
+    )
+    parsed = html.parse_statement_pages(current.filter("usable"), [*KEYS, "run_day"])
+    judged = statements.analyze_sections(parsed, F.year("run_day"))
+    verdicts = statements.page_verdicts(judged, [*KEYS, "run_day"])
+    return responses.fallback_rates(responses.choose_basis(asked, current, verdicts, ["run_day", "stock_id"]))
+
+
 def year_spine(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID, as_of=AS_OF) -> DataFrame:
     """All years of each chosen page, TTM year included, with the sections holding each."""
     return FundamentalsRefresh(spark, data_dir, index_id, as_of).year_spine()
@@ -248,6 +267,36 @@ def pivot_fundamentals(spark: SparkSession, data_dir: str, index_id: int = INDEX
     return store.write_snapshot(wide, new_output_dir(spark, "yearly_financials"))
 
 
+def refresh_from_page_folder(spark: SparkSession, data_dir: str, page_folder: str, as_of=AS_OF) -> DataFrame:
+    """Refresh the stale stocks of every index from saved HTML files, laid out
+    as ``<basis>/<stock_id>.html``, and return the next long facts store."""
+    pages = files.read_page_folder(spark, page_folder).withColumns({"status": F.lit(200), "usable": F.col("html") != ""})
+    return FundamentalsRefresh(spark, data_dir, None, as_of, responses_now=pages).run()
+
+
+def fundamentals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each yearly figure became known and was revised, from every page
+    ever fetched, each judged by the clock of its own fetch."""
+    usable = responses.usable_responses(Tables(spark, data_dir).fetch_responses)
+    fetches = responses.current_responses(usable, per=["fetched_at"])
+    keys = [*KEYS, "fetched_at"]
+    parsed = html.parse_statement_pages(fetches, keys)
+    judged = statements.with_spine(statements.analyze_sections(parsed, F.year("fetched_at"))).filter("verdict = 'ok'")
+    return facts_ops.fact_versions(statements.page_facts(judged, keys))
+
+
+def audit_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved page: what keeps it from giving facts, or how many of its facts
+    the store lacks or holds with another value, as after a crash between the
+    two writes."""
+    t = Tables(spark, data_dir)
+    judged = store.materialize(analyzed_pages(t.page_snapshots, None, ["stock_id"]), "saved-pages").withColumn(
+        "problem", F.when(F.col("verdict") != "ok", F.col("verdict")).otherwise(F.col("label_problem"))
+    )
+    facts = statements.page_facts(judged.filter(F.col("problem").isNull()), ["stock_id"])
+    return facts_ops.audit_facts(judged, facts, t.yearly_financials)
+
+
 def fundamentals_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored wide facts as one row per stock, year and metric."""
     return facts_ops.fundamentals_long(Tables(spark, data_dir).yearly_financials)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import html, listing, merge, responses, search
 from ..session import new_output_dir
-from ..sources import store
+from ..sources import files, store
 from ..sources.tables import Tables
 from .defaults import BASE_URL, INDEX_ID, INDEX_NAME
 
@@ -82,8 +82,8 @@ def listing_delta(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID)
 
 # ---------------------------------------------------------- search & resolve
 
-def unenriched(stocks: DataFrame, index_id: int) -> DataFrame:
-    return stocks.filter((F.col("index_id") == index_id) & F.col("sector").isNull())
+def unenriched(stocks: DataFrame, *index_ids: int) -> DataFrame:
+    return stocks.filter(F.col("index_id").isin(*index_ids) & F.col("sector").isNull())
 
 
 def search_terms(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID) -> DataFrame:
@@ -143,11 +143,9 @@ def profiles_by_url(current: DataFrame) -> DataFrame:
     return html.company_profiles(latest, ["url"])
 
 
-def enrichment(stocks: DataFrame, search_results: DataFrame, current: DataFrame,
-               index_id: int, base_url: str) -> DataFrame:
-    """Per unenriched stock of the index: the resolved URL, its profile, and
-    the reason it cannot be enriched ('no_page', a resolve or profile error)."""
-    todo = unenriched(stocks, index_id)
+def enrichment(todo: DataFrame, search_results: DataFrame, current: DataFrame, base_url: str) -> DataFrame:
+    """Per unenriched stock: the resolved URL, its profile, and the reason it
+    cannot be enriched ('no_page', a resolve or profile error)."""
     resolved = resolved_urls(todo, search_results, base_url)
     # Only pages at resolved URLs are read, so the HTML pass scales with the
     # stocks waiting for enrichment, not with the whole crawl.
@@ -178,14 +176,27 @@ def load_stocks(spark: SparkSession, data_dir: str, index_name: str = INDEX_NAME
     chosen = loadable_csv(index).select("index_id").collect()
     if not chosen:
         return store.write_snapshot(t.stock_master.select(*merge.STOCK_COLUMNS), f"{out}/stock_master")
-    index_id = chosen[0]["index_id"]
-    parsed = store.write_snapshot(parsed_listing(spark, data_dir), f"{out}/listing")
+    return _insert_and_enrich(t, parsed_listing(spark, data_dir), [chosen[0]["index_id"]], base_url, out)
+
+
+def load_listing_folder(spark: SparkSession, data_dir: str, listing_folder: str, base_url: str = BASE_URL) -> DataFrame:
+    """Add the new listings of every exchange with a CSV listing from its
+    downloaded files, laid out as ``<index_id>/<name>.csv``, then enrich the
+    unenriched stocks of these exchanges. Results are written as by ``load_stocks``."""
+    t = Tables(spark, data_dir)
+    indexes = [row.index_id for row in loadable_csv(t.market_indexes).select("index_id").distinct().collect()]
+    lines = files.read_listing_folder(spark, listing_folder)
+    return _insert_and_enrich(t, listing.parse_listing_lines(lines), indexes, base_url, new_output_dir(spark, "load-stocks"))
+
+
+def _insert_and_enrich(t: Tables, listed: DataFrame, indexes: list[int], base_url: str, out: str) -> DataFrame:
+    parsed = store.write_snapshot(listed, f"{out}/listing")
     store.write_snapshot(parsed.filter(F.col("reason").isNotNull()), f"{out}/listing_quarantine")
-    records = listing.listing_records(parsed, index_id)
+    records = listing.listing_records(parsed.filter(F.col("index_id").isin(*indexes)))
     inserted = store.write_snapshot(merge.insert_new_stocks(t.stock_master, records), f"{out}/inserted")
     current = responses.current_responses(t.fetch_responses)
     enrich = store.write_snapshot(
-        enrichment(inserted, t.search_results, current, index_id, base_url), f"{out}/enrichment"
+        enrichment(unenriched(inserted, *indexes), t.search_results, current, base_url), f"{out}/enrichment"
     )
     store.write_snapshot(enrich.filter(F.col("reason").isNotNull()).select("stock_id", "reason"),
                          f"{out}/not_enriched")

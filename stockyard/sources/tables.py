@@ -43,6 +43,7 @@ SCHEMAS: dict[str, str] = {
         "stock_id BIGINT, basis STRING, url STRING, status INT, html STRING, "
         "fetched_at TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ"
     ),
+    "refresh_requests": _schema("request_id BIGINT, run_day DATE, index_id INT, stock_id BIGINT"),
     "search_results": _schema("query STRING, body STRING, fetched_at TIMESTAMP_NTZ"),
     "yearly_financials": _schema(
         "stock_id BIGINT, year INT, " + ", ".join(f"{m} DOUBLE" for m in METRIC_COLUMNS)
