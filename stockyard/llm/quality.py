@@ -133,30 +133,36 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tup
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    """(label, text_view, page_view) of (label, text, source, lang) rows."""
+    """(doc_id, label, text_view, page_view) of (doc_id, label, text, source, lang) rows."""
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label, text, source, lang = (c.to_pylist() for c in batch.columns)
+            text, source, lang = (c.to_pylist() for c in batch.columns[2:])
             words = [text_view(t or "").tobytes() for t in text]
             pages = [page_view(t or "", s, g).tobytes() for t, s, g in zip(text, source, lang)]
-            yield pa.record_batch([batch.column(0), pa.array(words, pa.binary()), pa.array(pages, pa.binary())], ["label", "text_view", "page_view"])
+            views = [pa.array(words, pa.binary()), pa.array(pages, pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *views], ["doc_id", "label", "text_view", "page_view"])
 
-    return rows.select("label", "text", "source", "lang").mapInArrow(seen, "label int, text_view binary, page_view binary")
+    rows = rows.select("doc_id", "label", "text", "source", "lang")
+    views = [T.StructField(name, T.BinaryType()) for name in ("text_view", "page_view")]
+    return rows.mapInArrow(seen, T.StructType([*rows.schema.fields[:2], *views]))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[View, View] | None:
     """Fits both views on at most LABELLED labelled and UNLABELLED other
     documents, chosen by a hash of their id. None if the labels don't hold
     both classes."""
+    docs = docs.select("doc_id", "text", "source", "lang")
     few = lambda ids, n: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     marked = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
     marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-    others = docs.select("doc_id").filter("doc_id is not null").join(marked, "doc_id", "left_anti").withColumn("label", F.lit(-1))
+    others = docs.select("doc_id").filter("doc_id is not null").distinct().join(marked, "doc_id", "left_anti").withColumn("label", F.lit(-1))
     # Both sides are limited to a fixed number of ids, so they may be broadcast.
     chosen = few(marked, LABELLED).unionByName(few(others, UNLABELLED))
+    # An id counts once, however many rows repeat it.
+    sample = _features(docs.join(F.broadcast(chosen), "doc_id")).groupBy("doc_id").agg(F.min(F.struct("label", "text_view", "page_view")).alias("row"))
     # The sample is bounded, so one task can hold it; the driver only gets the fitted weights.
-    fitted = _features(docs.join(F.broadcast(chosen), "doc_id")).repartition(1).mapInArrow(_fit_sample, "models binary").first()
+    fitted = sample.select("row.*").repartition(1).mapInArrow(_fit_sample, "models binary").first()
     return pickle.loads(fitted.models) if fitted else None
 
 

@@ -112,10 +112,10 @@ def scan_documents(docs: DataFrame, ledger: str | None = None, rules: Sequence[R
     joined back to every document that holds the text. Without a ``ledger``
     folder a new one is made, so everything is scanned. A null text counts as
     empty; repeated rows each get the findings; documents without findings
-    have nulls. Other columns are kept.
+    have nulls. Other columns are kept, apart from those named like a result.
     """
     ledger = ledger or new_output_dir(docs.sparkSession, "secret_ledger")
-    addressed = docs.withColumn("blob", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    addressed = docs.drop("spans", "shown", "last").withColumn("blob", F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
     scanned = scan_new(addressed.select("blob", F.coalesce(F.col(text_col), F.lit("")).alias("text")), ledger, rules)
     findings = materialize(spans(scanned, rules), "secret_spans")
     return addressed.join(findings, "blob", "left")
@@ -136,12 +136,15 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]`` and
     ``n_chars``, where there is one, brought up to date. Documents without
-    secrets stay as they are."""
-    found = scan_documents(docs, ledger)
+    secrets stay as they are, and so do all other columns."""
+    # In a struct of their own, the other columns can't clash with the findings.
+    others = [name for name in docs.columns if name != "text"]
+    found = scan_documents(docs.select("text", F.struct(*(F.col(f"`{name}`") for name in others)).alias("_others")), ledger)
     parts = F.transform("shown", lambda s: F.concat(F.substring("text", s["start"].cast("int") + 1, s["length"].cast("int")), F.lit(MASK)))
     tail = F.substring("text", F.col("last").cast("int") + 1, F.length("text"))
     masked = found.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.concat(F.array_join(parts, ""), tail)))
-    if "n_chars" in docs.columns:
-        kept = F.col("n_chars")
-        masked = masked.withColumn("n_chars", F.when(F.col("spans").isNull(), kept).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    columns = {name: F.col("_others")[name] for name in others} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("spans").isNull(), columns["n_chars"]).otherwise(length)
+    return masked.select(*(columns[name].alias(name) for name in docs.columns))

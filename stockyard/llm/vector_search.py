@@ -102,7 +102,8 @@ def top_matches(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vecto
     for either side. Vectors that are null or empty, or that hold a null or a
     non-finite component, take no part; only vectors of equal length are
     compared. Rows with a null id are left out. Rows that repeat an id count as
-    the query's own for each other. Other columns are ignored.
+    the query's own for each other; a repeated query is asked once, a repeated
+    candidate can match once per row. Other columns are ignored.
     """
     usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.filter(F.col(id_col).isNotNull() & F.coalesce(usable, F.lit(False)) & (F.size(vector_col) > 0)).select(
@@ -115,7 +116,7 @@ def top_matches(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vecto
     block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     data = rows.withColumn("block", block(blocks)).withColumn("query_block", every(query_blocks)).withColumn("is_query", F.lit(False))
-    queries = rows.filter("is_query").withColumn("query_block", block(query_blocks)).withColumn("block", every(blocks))
+    queries = rows.filter("is_query").distinct().withColumn("query_block", block(query_blocks)).withColumn("block", every(blocks))
 
     def searched(group: pd.DataFrame) -> pd.DataFrame:
         asked, held = group[group.is_query], group[~group.is_query]

@@ -37,8 +37,9 @@ def mark_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     marked = pages.withColumn("digest", F.sha2(F.col(payload_col), 256))
     ids = marked.filter(F.octet_length(payload_col) >= REVISIT_BYTES).select(F.col(id_col).alias("_id"), "digest")
     first = ids.groupBy("digest").agg(F.min("_id").alias("refers_to"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
-    repeats = ids.join(first, "digest").filter("_id <> refers_to").select("_id", "refers_to").distinct()
-    return marked.join(repeats, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    repeats = ids.join(first, "digest").filter("_id <> refers_to").select("_id", F.col("digest").alias("_digest"), "refers_to").distinct()
+    # An id may be repeated with other payloads, so the digest has to fit too.
+    return marked.join(repeats, (F.col(id_col) == F.col("_id")) & (F.col("digest") == F.col("_digest")), "left").drop("_id", "_digest")
 
 
 def warc_record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:

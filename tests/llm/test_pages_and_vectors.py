@@ -51,6 +51,9 @@ def test_archives_give_back_every_page(spark):
         assert (r.payload_bytes, r.payload_digest) == (len(raw), hashlib.sha256(raw).hexdigest())
         assert (r.record_type, r.refers_to) == {2: ("revisit", "1"), 7: ("revisit", "6")}.get(page_id, ("response", None))
         assert r.payload is None if r.refers_to else bytes(r.payload) == raw
+    repeated = spark.createDataFrame([(1, "u", long), (2, "u", long), (2, "u", "another"), (2, "u", "é" * 60)], "page_id long, url string, html string")
+    found = warc_zip.read_archives(warc_zip.archive_pages(repeated)).select("record_id", "record_type", "payload_bytes").collect()
+    assert sorted(map(tuple, found)) == [("1", "response", len(long)), ("2", "response", 7), ("2", "response", 120), ("2", "revisit", len(long))]
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc_zip.read_archives(warc_zip.archive_pages(none)).count() == 0
 
@@ -80,11 +83,11 @@ def test_search_equals_brute_force(spark, monkeypatch):
     data[500:900] = data[500]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
     odd = [(2000, None), (2050, [1.0, None] * 4), (2100, [float("nan")] * 8), (2150, [float("inf")] * 8), (2200, []), (None, [9.0] * 8)]
-    got = vector_search.top_matches(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), "vec_id % 50 = 0").collect()
+    got = vector_search.top_matches(spark.createDataFrame(rows + odd + rows[:1], "vec_id long, embedding array<double>"), "vec_id % 50 = 0").collect()
     whole = np.floor(data * 256)
     want = {}
     for i in range(0, 2000, 50):
         score = whole @ whole[i]
         score[i] = -np.inf
         want |= {(i, rank): (j, score[j]) for rank, j in enumerate(np.argsort(-score, kind="stable")[:5], start=1)}
-    assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == want
+    assert len(got) == len(want) and {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == want
