@@ -115,19 +115,20 @@ def exact_median(df: DataFrame, group: list[str], value: str, name: str = "media
     """The exact median of ``value`` per group (the mean of the two middle
     values for an even count), without holding a group in one task.
 
-    Rows get a global row number over (group, value) by range partitioning,
-    so a huge group is spread over many tasks; a group's ranks are its row
-    numbers minus its first one, and the middle ranks are picked by a filter.
+    Equal values are counted first, map-side, so a value that fills a group
+    becomes one row. A running sum of the counts over (group, value), taken
+    range by range, then tells which values hold the middle places.
     """
-    from .merge import global_row_number
+    from .merge import global_running_sum
 
-    ranked = global_row_number(df.select(*group, value).filter(F.col(value).isNotNull()), [*group, value], "_rn")
-    spans = ranked.groupBy(*group).agg(F.min("_rn").alias("_r0"), F.count(F.lit(1)).alias("_n"))
-    k = F.col("_rn") - F.col("_r0") + 1
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    placed = global_running_sum(counts, [*group, value], "_c", "_upto")
+    spans = placed.groupBy(*group).agg(F.min(F.col("_upto") - F.col("_c")).alias("_before"), F.sum("_c").alias("_n"))
+    last = F.col("_upto") - F.col("_before")
     lo, hi = F.floor((F.col("_n") + 1) / 2), F.ceil((F.col("_n") + 1) / 2)
     return (
-        ranked.join(spans, group)
-        .filter((k == lo) | (k == hi))
+        placed.join(spans, group)
+        .filter((last >= lo) & (last - F.col("_c") < hi))
         .groupBy(*group)
         .agg(F.avg(value).alias(name))
     )

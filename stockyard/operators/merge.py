@@ -44,6 +44,27 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "rn") -> Data
     )
 
 
+def global_running_sum(df: DataFrame, order_cols: list[str], value: str, name: str) -> DataFrame:
+    """The running sum of ``value``, a row's own included, over a total order.
+
+    Works like ``global_row_number``: each range of rows is summed on its own
+    and adds the totals of the ranges before it."""
+    from ..sources.store import materialize
+
+    n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = materialize(df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()), "summed")
+    totals = ranges.groupBy("_pid").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranges.withColumn(name, F.sum(value).over(within))
+        .join(F.broadcast(offsets), "_pid")
+        .withColumn(name, F.col(name) + F.col("_offset"))
+        .drop("_pid", "_offset")
+    )
+
+
 def insert_new_stocks(stocks: DataFrame, records: DataFrame) -> DataFrame:
     """Insert-if-absent on (index_id, symbol). Existing rows never change.
 

@@ -5,10 +5,12 @@ import json
 import math
 import os
 import re
+import statistics
 
 import pandas as pd
 import pytest
 
+from stockyard.operators import analytics
 from stockyard.plans import companies, endpoints, fundamentals, refresh, reports, stocks
 
 AS_OF = pd.Timestamp("2027-01-06 12:00:00")
@@ -395,3 +397,10 @@ def test_listing_lines_match_csv_module(spark, ddir):
     got = {(r.file_name, r.line_no): (r.reason, r.symbol if r.reason is None else None)
            for r in stocks.ingest_listing_files(spark, ddir).collect()}
     assert got == exp
+
+
+def test_exact_median_with_many_equal_values(spark):
+    groups = {"zeros": [0.0] * 500 + [3.0, 4.0], "even": [1.0, 2.0, 2.0, 9.0, 5.0, 7.0], "split": [1.0] * 50 + [2.0] * 50, "odd": [3.0, 1.0, 2.0], "one": [8.0]}
+    values = [(name, value) for name, group in groups.items() for value in [*group, None]]
+    found = analytics.exact_median(spark.createDataFrame(values, "metric string, value double"), ["metric"], "value")
+    assert {r.metric: r.median for r in found.collect()} == {name: statistics.median(group) for name, group in groups.items()}
