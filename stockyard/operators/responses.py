@@ -23,21 +23,6 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(is_usable())
 
 
-def response_order_key() -> F.Column:
-    """Sort key of competing responses for one stock and basis: latest
-    fetched_at, then latest landed_at, then status 200, then the longer html.
-    The remaining fields only make equal-key ties deterministic."""
-    return F.struct(
-        F.col("fetched_at"),
-        F.col("landed_at"),
-        (F.col("status") == 200).alias("is_200"),
-        F.coalesce(F.length("html"), F.lit(-1)).alias("html_len"),
-        F.col("html"),
-        F.col("url"),
-        F.col("status"),
-    )
-
-
 def quarantined_responses(responses: DataFrame) -> DataFrame:
     """Responses with a basis other than consolidated or standalone."""
     return responses.filter(~F.col("basis").isin(*BASES) | F.col("basis").isNull())
@@ -47,8 +32,9 @@ def current_responses(responses: DataFrame, only: DataFrame | None = None, per:
     """One row per (stock_id, basis): the current response plus ``usable``.
     With ``per``, each value of those columns has a current response of its own.
 
-    The winner is a max over a sort key in which a digest stands for the page
-    text. Partial maxima are combined map-side, so a stock that dominates the
+    The winner has the latest fetched_at, then the latest landed_at, then
+    status 200, then the longer html; the rest only makes ties deterministic.
+    It is a max over a sort key in which a digest stands for the page text. Partial maxima are combined map-side, so a stock that dominates the
     log never lands whole in one task, and the result depends only on
     fetched_at order, not on landing order. With ``only``, keys that it lacks
     are dropped at this stage. Page texts are fetched last, for the winners

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators import html, listing, merge, responses, sessions, statements
 from ..operators.facts import stored_facts
-from ..sources.store import BatchLog, new_version_path, write_snapshot
+from ..sources.store import BatchLog, materialize, new_version_path, write_snapshot
 from ..sources.tables import SCHEMAS
 
 LATE_AFTER = "24 hours"
@@ -59,39 +59,26 @@ def run(query_builder, checkpoint: str) -> None:
 
 # ------------------------------------------------------ current responses
 
-def _current_rows(best: DataFrame) -> DataFrame:
-    return best.select(
-        "stock_id", "basis", "r.url", "r.status", "r.html", "r.fetched_at", "r.landed_at",
-    ).withColumn("usable", responses.is_usable())
-
-
 def current_responses_stream(spark: SparkSession, landing_dir: str, out_root: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Keep the current response per (stock_id, basis) as responses land.
 
-    The winner per key is a streaming max over the response order key held
-    in the state store, so a late-landing older response never replaces a
-    newer one and a late newer one does. Each micro-batch appends the keys
-    it changed; the table is the newest slice per key.
+    Each micro-batch appends the winners among its own rows, and the table is
+    the winner per key over all slices. The choice goes by fetch time, so a
+    late-landing older response never replaces a newer one and a late newer
+    one does. No page text is kept in streaming state.
     """
     paths = StreamPaths(out_root)
     log = paths.log(spark, "current")
     src = landing_stream(spark, landing_dir, "fetch_responses", files_per_batch)
-    best = (
-        src.filter(F.col("basis").isin(*responses.BASES))
-        .groupBy("stock_id", "basis")
-        .agg(F.max(responses.response_order_key()).alias("r"))
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        log.write(_current_rows(batch), batch_id)
-
-    run(best.writeStream.outputMode("update").foreachBatch(upsert), paths.checkpoint)
+    run(src.writeStream.foreachBatch(lambda batch, i: log.write(responses.current_responses(batch), i)), paths.checkpoint)
     return current_table(spark, out_root)
 
 
-def current_table(spark: SparkSession, out_root: str) -> DataFrame:
-    return StreamPaths(out_root).log(spark, "current").latest_per_key(["stock_id", "basis"])
+def current_table(spark: SparkSession, out_root: str) -> DataFrame | None:
+    """The current responses so far; None before anything has landed."""
+    landed = StreamPaths(out_root).log(spark, "current").read()
+    return None if landed is None else responses.current_responses(landed)
 
 
 # -------------------------------------------------------- status windows
@@ -246,10 +233,11 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
                                 as_of, out_root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the facts store current as crawl responses land.
 
-    The stale stocks are fixed when the job starts. The current response per
-    (stock, basis) is a streaming max in the state store, so a later fetch
-    supersedes an earlier one whatever the landing order. Each micro-batch
-    re-decides the stale stocks whose responses changed: it parses their
+    The stale stocks are fixed when the job starts. Each micro-batch appends
+    the winners among its own responses to a log, from which the current
+    response per (stock, basis) is chosen by fetch time, so a later fetch
+    supersedes an earlier one whatever the landing order. It then re-decides
+    the stale stocks that it has responses for: it parses their
     current usable pages once, chooses the basis (a doubtful consolidated
     page waits for an 'ok' standalone one), and appends per stock the
     decision, then the page facts, then the chosen pages. The facts store is
@@ -261,19 +249,16 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
     decisions, facts_log, pages_log = (paths.log(spark, n) for n in ("decisions", "facts", "pages"))
     stale_ids = stale.select("stock_id")
     src = landing_stream(spark, landing_dir, "fetch_responses", files_per_batch)
-    best = (
-        src.filter(F.col("basis").isin(*responses.BASES))
-        .join(stale_ids, "stock_id", "left_semi")
-        .groupBy("stock_id", "basis")
-        .agg(F.max(responses.response_order_key()).alias("r"))
-    )
+    src = src.filter(F.col("basis").isin(*responses.BASES)).join(stale_ids, "stock_id", "left_semi")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        cur_log.write(_current_rows(batch), batch_id)
-        touched = batch.select("stock_id").distinct()
-        current = cur_log.latest_per_key(["stock_id", "basis"], only=touched)
+        cur_log.write(responses.current_responses(batch), batch_id)
+        landed = cur_log.read()
+        touched = landed.filter(F.col("batch_id") == batch_id).select("stock_id").distinct()
+        current = responses.current_responses(landed.join(touched, "stock_id", "left_semi"))
         parsed = html.parse_statement_pages(current.filter("usable"), statements.PAGE_KEYS)
-        judged = statements.with_spine(statements.analyze_sections(parsed, as_of))
+        # Decisions, facts and pages all read the parsed pages, so these are written once.
+        judged = materialize(statements.with_spine(statements.analyze_sections(parsed, as_of)), "judged")
         choice = responses.choose_basis(touched, current, statements.page_verdicts(judged))
         chosen = judged.join(choice.filter(F.col("basis").isNotNull()).select("stock_id", "basis"),
                              statements.PAGE_KEYS, "left_semi")
@@ -286,7 +271,7 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
         keep = chosen.filter(statements.yields_facts()).select(*statements.PAGE_KEYS)
         pages_log.write(current.join(keep, statements.PAGE_KEYS, "left_semi").select("stock_id", "html"), batch_id)
 
-    run(best.writeStream.outputMode("update").foreachBatch(apply), paths.checkpoint)
+    run(src.writeStream.foreachBatch(apply), paths.checkpoint)
     write_snapshot(stream_rejections(spark, out_root, stale_ids), new_version_path(f"{out_root}/rejected"))
     return refreshed_facts(spark, out_root, stored_wide)
 
