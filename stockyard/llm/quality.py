@@ -14,29 +14,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import new_output_dir
+
 #: Slots of the hashed character trigrams.
 TRIGRAMS = 1024
 #: Slots of the hashed source and language.
 NAMES = 64
-#: Documents that the model is fitted on at most: with a label, and without.
+#: Labelled documents that the model is fitted on at most.
 LABELLED = 6000
-UNLABELLED = 6000
 ROUNDS = 4
-#: Share of the unlabelled documents that a view passes to the other per round and class.
+#: Share of the unlabelled pages that a view passes to the other per round and class, and their number at most.
 CONFIDENT = 0.05
+PASSED = 300
 
 
-def text_view(text: str) -> np.ndarray:
-    """Character trigrams of the whole text, hashed, as square roots of their shares."""
+def trigram_counts(text: str) -> np.ndarray:
+    """How often the whole text has character trigrams of each hash."""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    if len(raw) < 3:
-        return np.zeros(TRIGRAMS, np.float32)
     counts = np.zeros(TRIGRAMS, np.int64)
     for at in range(0, len(raw) - 2, 1 << 20):
         part = raw[at : at + (1 << 20) + 2].astype(np.uint32)
         mixed = (part[:-2] * 0x9E3779B1 + part[1:-1] * 0x85EBCA77 + part[2:] * 0xC2B2AE3D) & 0xFFFFFFFF
         counts += np.bincount(mixed >> 22, minlength=TRIGRAMS)
-    return np.sqrt(counts / counts.sum()).astype(np.float32)
+    return counts
+
+
+def text_views(counts: list[np.ndarray]) -> np.ndarray:
+    """A row for each text: the square roots of its trigrams' shares."""
+    table = np.stack(counts)
+    return np.sqrt(table / np.maximum(1, table.sum(axis=1, keepdims=True, dtype=np.int64))).astype(np.float32)
+
+
+def pack(counts: np.ndarray) -> bytes:
+    """The counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // TRIGRAMS}")
 
 
 def page_view(text: str, source: str | None, lang: str | None) -> np.ndarray:
@@ -105,79 +120,107 @@ def calibrate(view: View, features: np.ndarray, labels: np.ndarray) -> View:
     return View(view.mean, view.spread, view.weights, slope / scale, float(line.weights[1] - slope * line.mean[0]))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> tuple[View, View]:
-    """Two classifiers that teach each other.
-
-    In every round each view is fitted on its own training set, then labels
-    the documents of the pool that it is surest of for the other view. A third
-    of the labelled documents is kept apart to calibrate both."""
-    apart = np.arange(len(labels)) % 3 == 0
-    known = [[v[~apart]] for v in views]
-    given = [[labels[~apart]], [labels[~apart]]]
-    left = [np.arange(len(pool[0])), np.arange(len(pool[0]))]
-    models: list[View] = []
-    for turn in range(ROUNDS + 1):
-        models = [fit(np.vstack(known[i]), np.concatenate(given[i])) for i in (0, 1)]
-        count = int(CONFIDENT * len(pool[0]))
-        if turn == ROUNDS or not count:
-            break
-        for own, other in ((0, 1), (1, 0)):
-            logit = models[own].logit(pool[own][left[other]])
-            order = np.argsort(logit)
-            sure = np.concatenate([order[:count][logit[order[:count]] < -1], order[-count:][logit[order[-count:]] > 1]])
-            sure = np.unique(sure)
-            known[other].append(pool[other][left[other][sure]])
-            given[other].append((logit[sure] > 0).astype(labels.dtype))
-            left[other] = np.delete(left[other], sure)
-    return tuple(calibrate(model, view[apart], labels[apart]) for model, view in zip(models, views))
-
-
 def _features(rows: DataFrame) -> DataFrame:
-    """(doc_id, label, text_view, page_view) of (doc_id, label, text, source, lang) rows."""
+    """(doc_id, trigrams, page_view) of (doc_id, text, source, lang) rows."""
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, source, lang = (c.to_pylist() for c in batch.columns[2:])
-            words = [text_view(t or "").tobytes() for t in text]
+            text, source, lang = (c.to_pylist() for c in batch.columns[1:])
+            words = [pack(trigram_counts(t or "")) for t in text]
             pages = [page_view(t or "", s, g).tobytes() for t, s, g in zip(text, source, lang)]
-            views = [pa.array(words, pa.binary()), pa.array(pages, pa.binary())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *views], ["doc_id", "label", "text_view", "page_view"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary()), pa.array(pages, pa.binary())], ["doc_id", "trigrams", "page_view"])
+
+    rows = rows.select("doc_id", "text", "source", "lang")
+    return rows.mapInArrow(seen, T.StructType([rows.schema["doc_id"], *(T.StructField(name, T.BinaryType()) for name in ("trigrams", "page_view"))]))
 
-    rows = rows.select("doc_id", "label", "text", "source", "lang")
-    views = [T.StructField(name, T.BinaryType()) for name in ("text_view", "page_view")]
-    return rows.mapInArrow(seen, T.StructType([*rows.schema.fields[:2], *views]))
+
+def _views(trigrams: pa.Array, pages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return text_views([unpack(x) for x in trigrams.to_pylist()]), np.stack([np.frombuffer(x, np.float32) for x in pages.to_pylist()])
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[View, View] | None:
-    """Fits both views on at most LABELLED labelled and UNLABELLED other
-    documents, chosen by a hash of their id. None if the labels don't hold
-    both classes."""
-    docs = docs.select("doc_id", "text", "source", "lang")
-    few = lambda ids, n: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    """Two classifiers that teach each other. None if the labels don't hold both classes.
+
+    Both views are fitted on at most LABELLED labelled documents, chosen by a
+    hash of their id. In every round each view then judges all pages without a
+    label, and those that it is surest of are added to what the other view is
+    fitted on. Pages that are alike to both views count once."""
+    spark = docs.sparkSession
     marked = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    marked = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
-    others = docs.select("doc_id").filter("doc_id is not null").distinct().join(marked, "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    # Both sides are limited to a fixed number of ids, so they may be broadcast.
-    chosen = few(marked, LABELLED).unionByName(few(others, UNLABELLED))
-    # An id counts once, however many rows repeat it.
-    sample = _features(docs.join(F.broadcast(chosen), "doc_id")).groupBy("doc_id").agg(F.min(F.struct("label", "text_view", "page_view")).alias("row"))
-    # The sample is bounded, so one task can hold it; the driver only gets the fitted weights.
-    fitted = sample.select("row.*").repartition(1).mapInArrow(_fit_sample, "models binary").first()
-    return pickle.loads(fitted.models) if fitted else None
-
-
-def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The fitted views of all rows, as one row; none without labels of both classes."""
-    rows = pa.Table.from_batches(list(batches), pa.schema([("label", pa.int32()), ("text_view", pa.binary()), ("page_view", pa.binary())]))
-    label = rows.column("label").to_numpy()
-    if (label == 0).any() and (label == 1).any():
-        texts, pages = rows.column("text_view").to_pylist(), rows.column("page_view").to_pylist()
+    path = new_output_dir(spark, "quality_features")
+    seen = _features(docs).join(marked, "doc_id", "left").withColumn("page", F.xxhash64("trigrams", "page_view"))
+    seen.write.option("compression", "zstd").parquet(path)
+    seen = spark.read.parquet(path)
+    features = F.struct("trigrams", "page_view")
+    few = seen.filter("label is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED)
+    # An id counts once, however many rows repeat it. The ids are limited to a fixed number, so they may be broadcast.
+    known = seen.join(F.broadcast(few), "doc_id").groupBy("doc_id").agg(F.min(F.struct("label", "page", features.alias("row"))).alias("doc"))
+    known = known.select(F.lit(-1).alias("learner"), "doc.label", "doc.page", "doc.row.*")
+    others = seen.filter("label is null").select("page", "trigrams", "page_view")
+    count = min(PASSED, int(CONFIDENT * others.count()))
+    passed: list[tuple[int, int, int]] = []
+    for turn in range(ROUNDS + 1):
+        last = turn == ROUNDS or not count
+        rows = known
+        if passed:
+            chosen = spark.createDataFrame(passed, "learner int, label int, page long")
+            taught = others.join(F.broadcast(chosen), "page").groupBy("learner", "label", "page").agg(F.first(features).alias("row"))
+            rows = known.unionByName(taught.select("learner", "label", "page", "row.*"))
+        # The rows are limited to a fixed number, so one task can hold them; the driver only gets the fitted weights.
+        fitted = rows.repartition(1).mapInArrow(_fitting(last), "models binary").first()
+        if last or fitted is None:
+            return pickle.loads(fitted.models) if fitted else None
+        passed += _surest(others, pickle.loads(fitted.models), passed, count)
+
+
+def _fitting(last: bool):
+    """Fits each view on the labelled rows and on those that the other view
+    passed to it. A third of the labelled rows is kept apart; after the last
+    round both views are calibrated on it."""
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
         # A fixed order makes reruns agree.
-        order = np.argsort([xxhash.xxh64_intdigest(text + page) for text, page in zip(texts, pages)], kind="stable")
-        label = label[order]
-        views = [np.stack([np.frombuffer(view[i], np.float32) for i in order]) for view in (texts, pages)]
-        models = co_train(tuple(v[label >= 0] for v in views), label[label >= 0], tuple(v[label < 0] for v in views))
-        yield pa.record_batch([pa.array([pickle.dumps(models)], pa.binary())], ["models"])
+        rows = pa.Table.from_batches(held).sort_by([("learner", "ascending"), ("page", "ascending"), ("label", "ascending")])
+        learner, label = rows["learner"].to_numpy(), rows["label"].to_numpy()
+        known = learner < 0
+        if not ((label[known] == 0).any() and (label[known] == 1).any()):
+            return
+        apart = known & (np.arange(len(label)) % 3 == 0)
+        models = []
+        for i, view in enumerate(_views(rows["trigrams"], rows["page_view"])):
+            own = (known & ~apart) | (learner == i)
+            model = fit(view[own], label[own])
+            models.append(calibrate(model, view[apart], label[apart]) if last else model)
+        yield pa.record_batch([pa.array([pickle.dumps(tuple(models))], pa.binary())], ["models"])
+
+    return fitted
+
+
+def _surest(others: DataFrame, models: tuple[View, View], passed: list[tuple[int, int, int]], count: int) -> list[tuple[int, int, int]]:
+    """(learner, label, page) of the ``count`` pages per view and class that the
+    view is surest of among all ``others``, without those that the learner has."""
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                logits = [pa.array(m.logit(v).astype(np.float64)) for m, v in zip(models, _views(part["trigrams"], part["page_view"]))]
+                yield pa.RecordBatch.from_arrays([part["page"], *logits], ["page", "by_text", "by_page"])
+
+    path = new_output_dir(others.sparkSession, "quality_logits")
+    logits = others.mapInArrow(judged, "page long, by_text double, by_page double")
+    logits.groupBy("page").agg(F.max("by_text").alias("by_text"), F.max("by_page").alias("by_page")).write.parquet(path)
+    logits = others.sparkSession.read.parquet(path)
+    found = []
+    for learner, by in ((1, "by_text"), (0, "by_page")):
+        had = [page for other, _, page in passed if other == learner]
+        new = logits.filter(~F.col("page").isin(had)) if had else logits
+        for label, sure, first in ((0, F.col(by) < -1, F.col(by)), (1, F.col(by) > 1, F.col(by).desc())):
+            found += [(learner, label, row.page) for row in new.filter(sure).orderBy(first, "page").limit(count).select("page").collect()]
+    return found
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -206,7 +249,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 text, source, lang = (part.column(i).to_pylist() for i in places)
-                a = by_text.logit(np.stack([text_view(t or "") for t in text]))
+                a = by_text.logit(text_views([trigram_counts(t or "") for t in text]))
                 b = by_page.logit(np.stack([page_view(t or "", s, g) for t, s, g in zip(text, source, lang)]))
                 found = [pa.array(chance(x).astype(np.float64)) for x in (a, b, (a + b) / 2)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *found], [*kept, *added])
