@@ -55,16 +55,18 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 def host_edges(pages: DataFrame, url_col: str, html_col: str, hosts: DataFrame) -> DataFrame:
     """(src, dst, n): links between different hosts, counted.
 
-    A host and its parent domain count as linking to each other once if
-    both have pages, since one owner runs them."""
+    A host and its parent domain count as linking to each other once, since
+    one owner runs them. The parent needs no pages of its own, so subdomains
+    of one domain are linked through it. Top-level domains are no parents."""
     links = (
         pages.select(url_host(F.col(url_col)).alias("src"), F.regexp_extract_all(F.col(html_col), F.lit(LINK_HOST), F.lit(1)).alias("_to"))
         .filter("size(_to) > 0 and src <> ''")
         .select("src", F.explode("_to").alias("dst"))
         .withColumn("dst", F.translate("dst", string.ascii_uppercase, string.ascii_lowercase))
     )
-    child = hosts.select(F.col("host").alias("src"), F.regexp_extract("host", r"^[^.]+\.(.+)$", 1).alias("dst"))
-    child = child.join(hosts.select(F.col("host").alias("dst")), "dst", "left_semi").select("src", "dst")
+    named = hosts.filter(~F.col("host").rlike(r"^[0-9.]+(:[0-9]+)?$")).select(F.split("host", r"\.").alias("_parts")).filter("size(_parts) > 2")
+    above = "transform(sequence(1, size(_parts) - 2), i -> struct(array_join(slice(_parts, i, size(_parts)), '.') AS src, array_join(slice(_parts, i + 1, size(_parts)), '.') AS dst))"
+    child = named.select(F.explode(F.expr(above)).alias("_pair")).select("_pair.*").distinct()
     kin = child.unionByName(child.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return links.unionByName(kin).filter("src <> dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 

@@ -41,6 +41,13 @@ def test_distrust_flows_back_and_trust_forward(spark):
     assert got["farm"].distrust > 0.5 > got["farm"].trust and got["friend"].trust > got["friend"].distrust
 
 
+def test_subdomains_are_linked_through_a_domain_without_pages(spark):
+    # Made-up hosts: the rule blocks one, the others have no rule.
+    pages = spark.createDataFrame([(f"http://{h}/", None) for h in ("a.shop.test", "b.shop.test", "c.other.test", "10.0.0.1")], "url string, html string")
+    rows = {r.host: r.distrust for r in url_filter.filter_urls(pages, [("block", "a.shop.test/")]).collect()}
+    assert rows["b.shop.test"] > 0.1 and rows["c.other.test"] == rows["10.0.0.1"] == 0
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>page</p>" * 30_000
     pages = [(1, "http://a/\r\nx", "é" * 60), (2, None, "é" * 60), (3, "http://c/", None), (4, "http://d/", "short"), (5, "http://e/", "short"), (6, "u", long), (7, "u", long), (None, "u", "x")]
