@@ -121,9 +121,11 @@ def listing_delta(records: DataFrame, stocks: DataFrame, index_id: int) -> DataF
     lst = records.filter(F.col("index_id") == index_id).select(
         "symbol", F.col("name").alias("listing_name"), F.col("isin_number").alias("l_isin")
     )
-    # A master row without a symbol cannot be compared with any listing line.
-    mst = stocks.filter((F.col("index_id") == index_id) & F.col("symbol").isNotNull()).select(
-        F.col("symbol").alias("m_symbol"), F.col("name").alias("master_name"), F.col("isin_number").alias("m_isin")
+    # A master row without a symbol cannot be compared with any listing line;
+    # of rows that share a symbol the oldest stock counts.
+    known = stocks.filter((F.col("index_id") == index_id) & F.col("symbol").isNotNull())
+    mst = known.groupBy(F.col("symbol").alias("m_symbol")).agg(F.min(F.struct("stock_id", "name", "isin_number")).alias("m")).select(
+        "m_symbol", F.col("m.name").alias("master_name"), F.col("m.isin_number").alias("m_isin")
     )
     j = lst.join(mst, lst["symbol"] == mst["m_symbol"], "full_outer")
     in_l, in_m = F.col("symbol").isNotNull(), F.col("m_symbol").isNotNull()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import older_than, younger_than
 from ..functions.urls import consolidated_url
+from ..sources.store import materialize
 
 STALE_DAYS = 15
 RECENT_DAYS = 30
@@ -33,35 +34,29 @@ def sector_worklist(stale: DataFrame, base_url: str) -> DataFrame:
 
     ``work`` is one array of (stock_id, url) structs sorted by stock_id, so ids
     and URLs stay aligned; ``n`` counts stocks with a symbol. ``rank`` orders
-    groups by ``n`` descending, then sector with NULL last. The ranking runs on
-    the small (sector, n) table alone, so the per-sector arrays never meet in
+    groups by ``n`` descending, then sector with NULL last. Groups are written
+    once; the ranking reads their counts alone, so the arrays never meet in
     one task.
     """
-    work = stale.groupBy("sector").agg(
-        F.sort_array(
-            F.collect_list(F.struct(F.col("stock_id"), consolidated_url(base_url, "symbol").alias("url")))
-        ).alias("work"),
-    )
-    counts = stale.groupBy("sector").agg(F.count("symbol").alias("n"))
-    order = Window.orderBy(F.desc("n"), F.asc_nulls_last("sector"))
-    ranks = counts.withColumn("rank", F.row_number().over(order).cast("int"))
-    return (
-        work.join(ranks.withColumnRenamed("sector", "_sector"),
-                  work["sector"].eqNullSafe(F.col("_sector")))
-        .select("sector", "n", "work", "rank")
-    )
+    work = F.sort_array(F.collect_list(F.struct("stock_id", consolidated_url(base_url, "symbol").alias("url"))))
+    groups = materialize(stale.groupBy("sector").agg(F.count("symbol").alias("n"), work.alias("work")), "sector-worklist")
+    return _with_rank(groups, groups, "rank").select("sector", "n", "work", "rank")
+
+
+def _with_rank(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """Adds the rank of each row's sector by the counts ``n``."""
+    order = Window.orderBy(F.desc("n"), F.asc_nulls_last("_sector"))
+    ranks = counts.select(F.col("sector").alias("_sector"), "n").select("_sector", F.row_number().over(order).cast("int").alias(name))
+    return rows.join(ranks, rows["sector"].eqNullSafe(F.col("_sector"))).drop("_sector")
 
 
 def stale_worklist_flat(stale: DataFrame, base_url: str) -> DataFrame:
     """The worklist as one row per stale stock: sector, its rank (as in
     ``sector_worklist``), stock_id, symbol and consolidated URL. Nothing is
     gathered per sector, so the largest sector costs what any other does."""
+    stale = materialize(stale.select("sector", "stock_id", "symbol"), "stale-stocks")
     counts = stale.groupBy("sector").agg(F.count("symbol").alias("n"))
-    order = Window.orderBy(F.desc("n"), F.asc_nulls_last("sector"))
-    ranks = counts.withColumn("sector_rank", F.row_number().over(order).cast("int"))
-    j = stale.join(ranks.withColumnRenamed("sector", "_sector"),
-                   stale["sector"].eqNullSafe(F.col("_sector")))
-    return j.select(
+    return _with_rank(stale, counts, "sector_rank").select(
         "sector", "sector_rank", "stock_id", "symbol", consolidated_url(base_url, "symbol").alias("url")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
+from .prefilter import likely_members
 
 BASES = ("consolidated", "standalone")
 
@@ -34,30 +35,30 @@ def current_responses(responses: DataFrame, only: DataFrame | None = None, per:
 
     The winner has the latest fetched_at, then the latest landed_at, then
     status 200, then the longer html; the rest only makes ties deterministic.
-    It is a max over a sort key in which a digest stands for the page text. Partial maxima are combined map-side, so a stock that dominates the
-    log never lands whole in one task, and the result depends only on
-    fetched_at order, not on landing order. With ``only``, keys that it lacks
-    are dropped at this stage. Page texts are fetched last, for the winners
-    alone.
+    So the result depends only on fetched_at order, not on landing order.
+
+    The latest times come first, from narrow columns. They decide in each task
+    which responses can still win, and only those page texts are moved. With
+    ``only``, keys that it lacks are dropped before that. Maxima are combined
+    map-side, so a stock that dominates the log never lands whole in one task.
     """
-    log = responses.filter(F.col("basis").isin(*BASES)).withColumn("_digest", F.coalesce(F.sha2("html", 256), F.lit("")))
-    key = F.struct(
+    log = responses.filter(F.col("basis").isin(*BASES))
+    keys = ["stock_id", "basis", *per]
+    latest = log.groupBy(*keys).agg(F.max(F.struct("fetched_at", "landed_at")).alias("t"))
+    if only is not None:
+        latest = latest.join(only, only.columns, "left_semi")
+    times = [name for name in ("fetched_at", "landed_at") if name not in keys]
+    latest = materialize(latest.select(*keys, *(f"t.{name}" for name in times)), "latest-responses")
+    near = likely_members(log, latest, [*keys, *times])
+    rank = F.struct(
         "fetched_at", "landed_at", (F.col("status") == 200).alias("is_200"),
-        F.coalesce(F.length("html"), F.lit(-1)).alias("html_len"), "_digest", "url", "status",
+        F.coalesce(F.length("html"), F.lit(-1)).alias("html_len"), "html", "url", "status",
     )
-    keys = ["stock_id", "basis", *per]
-    best = log.groupBy(*keys).agg(F.max(key).alias("r"))
+    best = near.groupBy(*keys).agg(F.max(rank).alias("r"))
     if only is not None:
-        best = best.join(only, only.columns, "left_semi")
-    version = [name for name in ("fetched_at", "landed_at", "_digest", "url", "status") if name not in keys]
-    best = materialize(best.select(*keys, *(f"r.{name}" for name in version)), "winners")
-    same = F.lit(True)
-    for name in [*keys, *version]:
-        same &= log[name].eqNullSafe(best[name])
-    # Verbatim repeats of a winner all match; they are equal, so any of them will do.
-    found = log.join(best, same, "left_semi").dropDuplicates(keys)
+        best = best.join(latest.select(*keys), keys, "left_semi")
     columns = [*RESPONSE_COLUMNS, *(name for name in per if name not in RESPONSE_COLUMNS)]
-    return found.select(*columns).withColumn("usable", is_usable())
+    return best.select(*(name if name in keys else f"r.{name}" for name in columns)).withColumn("usable", is_usable())
 
 
 def choose_basis(stale: DataFrame, current: DataFrame, verdicts: DataFrame, keys: Sequence[str] = ("stock_id",)) -> DataFrame:

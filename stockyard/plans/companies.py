@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import classify, facts, identity, listing, responses, search, similarity
+from ..operators.refresh import stale_stocks
 from ..sources import store
 from ..sources.tables import Tables
 from . import stocks as stock_jobs
@@ -93,10 +94,11 @@ def rejected_records(spark: SparkSession, data_dir: str, index_id: int = INDEX_I
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).alias("item"),
         "reason",
     )
-    current = store.materialize(responses.current_responses(t.fetch_responses), "current_responses")
-    enrich = stock_jobs.enrichment(
-        stock_jobs.unenriched(t.stock_master, index_id), t.search_results, current, base_url
-    )
+    waiting = stock_jobs.unenriched(t.stock_master, index_id)
+    urls = stock_jobs.resolved_urls(waiting, t.search_results, base_url).select("url")
+    stale = stale_stocks(t.stock_master, t.page_snapshots, index_id, as_of)
+    current = store.materialize(stock_jobs.pages_of_urls(t.fetch_responses, urls, stale), "current_responses")
+    enrich = stock_jobs.enrichment(waiting, t.search_results, current, base_url)
     not_enriched = enrich.filter(F.col("reason").isNotNull()).select(
         F.lit("enrich").alias("stage"), F.col("stock_id").cast("string").alias("item"), "reason"
     )

@@ -143,6 +143,15 @@ def profiles_by_url(current: DataFrame) -> DataFrame:
     return html.company_profiles(latest, ["url"])
 
 
+def pages_of_urls(log: DataFrame, urls: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Current responses of the stocks that were ever fetched from ``urls``
+    (column url), and of ``others`` (column stock_id)."""
+    wanted = log.select("stock_id", "url").join(urls.filter("url IS NOT NULL"), "url", "left_semi").select("stock_id")
+    if others is not None:
+        wanted = wanted.unionByName(others.select("stock_id"))
+    return responses.current_responses(log, only=wanted.distinct())
+
+
 def enrichment(todo: DataFrame, search_results: DataFrame, current: DataFrame, base_url: str) -> DataFrame:
     """Per unenriched stock: the resolved URL, its profile, and the reason it
     cannot be enriched ('no_page', a resolve or profile error)."""
@@ -194,10 +203,9 @@ def _insert_and_enrich(t: Tables, listed: DataFrame, indexes: list[int], base_ur
     store.write_snapshot(parsed.filter(F.col("reason").isNotNull()), f"{out}/listing_quarantine")
     records = listing.listing_records(parsed.filter(F.col("index_id").isin(*indexes)))
     inserted = store.write_snapshot(merge.insert_new_stocks(t.stock_master, records), f"{out}/inserted")
-    current = responses.current_responses(t.fetch_responses)
-    enrich = store.write_snapshot(
-        enrichment(unenriched(inserted, *indexes), t.search_results, current, base_url), f"{out}/enrichment"
-    )
+    waiting = unenriched(inserted, *indexes)
+    current = pages_of_urls(t.fetch_responses, resolved_urls(waiting, t.search_results, base_url).select("url"))
+    enrich = store.write_snapshot(enrichment(waiting, t.search_results, current, base_url), f"{out}/enrichment")
     store.write_snapshot(enrich.filter(F.col("reason").isNotNull()).select("stock_id", "reason"),
                          f"{out}/not_enriched")
     profiles = enrich.filter(F.col("reason").isNull()).select("stock_id", "sector", "industry", "about")
