@@ -74,16 +74,21 @@ def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_lines(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version written by ``write_lines`` under ``root``."""
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the complete versions under ``root``, oldest first. What a
+    killed job left behind isn't among them."""
     fs, p = _path(spark, root)
     if not fs.exists(p):
-        return None
+        return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
-    for name in reversed(names):
-        if name.startswith("v") and is_committed(spark, f"{root.rstrip('/')}/{name}"):
-            return spark.read.text(f"{root.rstrip('/')}/{name}")
-    return None
+    paths = [f"{root.rstrip('/')}/{name}" for name in names if name.startswith("v")]
+    return [path for path in paths if is_committed(spark, path)]
+
+
+def latest_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version written by ``write_lines`` under ``root``."""
+    versions = committed_versions(spark, root)
+    return spark.read.text(versions[-1]) if versions else None
 
 
 class BatchLog:
