@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -19,8 +20,10 @@ from pyspark.sql import types as T
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens merged by one query, which bounds its memory.
 WORDS_PER_QUERY = 20_000
-#: Bytes from which a pre-token is merged by LONG_MERGES.
+#: Bytes from which a pre-token is merged on its own, by a heap of pairs.
 LONG_WORD = 200
+#: Tokens decoded by one query.
+TOKENS_PER_QUERY = 500_000
 #: Text that a worker splits before it merges the new pre-tokens.
 SLICE_BYTES = 2 << 20
 #: Entries of a worker's cache of encoded pre-tokens; a full cache starts anew.
@@ -46,30 +49,9 @@ FROM state JOIN (SELECT pos >> 20 AS word, max(round) AS round FROM state GROUP
     ON last.word = state.pos >> 20 AND last.round = state.round
 """
 
-#: The same for one very long word: a round contracts all places of the
-#: lowest rank from left to right, unless the new token could start a merge of
-#: lower rank (``alone``), where only the leftmost place is safe.
-LONG_MERGES = """
-WITH RECURSIVE state(pos, token, round) AS (
-    SELECT pos, token, 0 FROM bytes
-    UNION ALL
-    SELECT row_number() OVER (ORDER BY pos) - 1, CASE WHEN taken THEN rank ELSE token END, round + 1
-    FROM (
-        SELECT *, lag(taken, 1, false) OVER (ORDER BY pos) AS swallowed, bool_or(taken) OVER () AS live FROM (
-            SELECT *, hit AND CASE WHEN alone THEN pos = first ELSE (pos - run) % 2 = 1 END AS taken FROM (
-                SELECT *, min(CASE WHEN hit THEN pos END) OVER () AS first,
-                    coalesce(max(CASE WHEN NOT hit THEN pos END) OVER (ORDER BY pos ROWS UNBOUNDED PRECEDING), -1) AS run
-                FROM (
-                    SELECT *, coalesce(rank = min(rank) OVER (), false) AS hit FROM (
-                        SELECT p.*, m.rank, m.alone
-                        FROM (SELECT *, lead(token) OVER (ORDER BY pos) AS next FROM state) p
-                        LEFT JOIN merges m ON m.parts = ((p.token::BIGINT << 20) | p.next))))))
-    WHERE live AND NOT swallowed)
-SELECT pos, token FROM state WHERE round = (SELECT max(round) FROM state)
-"""
-
+#: Token bytes are kept as text of one character per byte, which string_agg can join.
 DECODE = """
-SELECT tokens.sequence, list(vocabulary.bytes ORDER BY tokens.place) AS pieces
+SELECT tokens.sequence, string_agg(vocabulary.bytes, '' ORDER BY tokens.place)
 FROM tokens JOIN vocabulary USING (token) GROUP BY tokens.sequence
 """
 
@@ -84,73 +66,85 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.cache: dict[str, tuple[bytes, bytes]] = {}
+        self.cache: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT).findall
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         merges = [
             (ranks[token[:i]] << 20 | ranks[token[i:]], rank)
             for token, rank in ranks.items() for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
         parts, rank = (pa.array(column, pa.int64()) for column in zip(*merges))
         self._load("found", {"parts": parts, "rank": rank})
-        self._load("known", {"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
+        self.db.execute("CREATE TABLE merges AS SELECT parts, rank::INT AS rank FROM found")
+        self._load("known", {"token": pa.array(ranks.values(), pa.int32()), "bytes": [token.decode("latin-1") for token in ranks]})
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM known")
-        self.db.execute("""
-            CREATE TABLE merges AS SELECT parts, rank::INT AS rank, rank > coalesce(earliest, rank) AS alone
-            FROM found LEFT JOIN (
-                SELECT part, min(rank) AS earliest FROM (
-                    SELECT parts >> 20 AS part, rank FROM found UNION ALL SELECT parts & 1048575, rank FROM found)
-                GROUP BY part) ON part = rank""")
 
     def _load(self, name: str, columns: dict) -> None:
         self.db.register(name, pa.table(columns))
 
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of each word."""
-        result: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
+        result = [self._merge_long(word) if len(word) >= LONG_WORD else np.empty(0, np.int32) for word in words]
         short = [i for i, word in enumerate(words) if len(word) < LONG_WORD]
-        groups = [(short[at : at + WORDS_PER_QUERY], MERGES) for at in range(0, len(short), WORDS_PER_QUERY)]
-        groups += [([i], LONG_MERGES) for i, word in enumerate(words) if len(word) >= LONG_WORD]
-        for group, query in groups:
+        for start in range(0, len(short), WORDS_PER_QUERY):
+            group = short[start : start + WORDS_PER_QUERY]
             sizes = np.fromiter((len(words[i]) for i in group), np.int64, len(group))
             place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             pos = (np.repeat(np.arange(len(group)), sizes) << 20) + place
             self._load("bytes", {"pos": pos, "token": self.bytes[np.frombuffer(b"".join(words[i] for i in group), np.uint8)]})
-            found = self.db.sql(query).to_arrow_table()
+            found = self.db.sql(MERGES).to_arrow_table()
             pos, token = found.column(0).to_numpy(), found.column(1).to_numpy()
             order = np.argsort(pos, kind="stable")
-            word = pos[order] >> 20 if query is MERGES else np.zeros(len(pos), np.int64)
-            ends = np.searchsorted(word, np.arange(1, len(group)))
+            ends = np.searchsorted(pos[order] >> 20, np.arange(1, len(group)))
             for i, tokens in zip(group, np.split(token[order], ends)):
                 result[i] = tokens
         return result
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one very long word. Rows of every round would grow with
+        the square of its length; a heap finds the next pair in logarithmic time."""
+        n, rank = len(word), self.ranks.get
+        end, before, alive = list(range(1, n + 1)), list(range(-1, n)), [True] * n
+        pairs = [(r, i) for i in range(n - 1) if (r := rank(word[i : i + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            best, i = heapq.heappop(pairs)
+            middle = end[i]
+            # The pair may have changed since it was noted.
+            if not alive[i] or middle >= n or rank(word[i : end[middle]]) != best:
+                continue
+            alive[middle], end[i] = False, end[middle]
+            before[end[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and end[left] < n and (r := rank(word[left : end[end[left]]])) is not None:
+                    heapq.heappush(pairs, (r, left))
+        return np.array([self.ranks[word[i : end[i]]] for i in range(n) if alive[i]], np.int32)
+
     def decode(self, sequences: Iterable[np.ndarray]) -> list[bytes]:
-        """Bytes of each sequence of token ids: an ordered aggregation of the tokens' bytes."""
+        """Bytes of each sequence of token ids: an ordered aggregation of the
+        tokens' bytes, in slices of bounded size. Unknown ids stand for nothing."""
         sequences = list(sequences)
         sizes = np.fromiter(map(len, sequences), np.int64, len(sequences))
-        if not sizes.sum():
-            return [b""] * len(sequences)
-        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        self._load("tokens", {"sequence": np.repeat(np.arange(len(sequences)), sizes), "place": place, "token": np.concatenate(sequences).astype(np.int32)})
-        found = self.db.sql(DECODE).to_arrow_table()
+        owner, tokens = np.repeat(np.arange(len(sequences)), sizes), np.concatenate([*sequences, []]).astype(np.int64)
         result = [b""] * len(sequences)
-        for at, pieces in zip(found.column(0).to_pylist(), found.column(1).to_pylist()):
-            result[at] = b"".join(pieces)
+        for start in range(0, len(tokens), TOKENS_PER_QUERY):
+            part = slice(start, start + TOKENS_PER_QUERY)
+            self._load("tokens", {"sequence": owner[part], "place": np.arange(len(owner[part])), "token": tokens[part]})
+            for at, text in self.db.sql(DECODE).fetchall():
+                result[at] += text.encode("latin-1")
         return result
 
     def learn(self, words: Iterable[str]) -> None:
-        """Puts (ids, decoded bytes) of each word into the cache."""
+        """Puts the ids of each word into the cache."""
         missing = [word for word in words if word not in self.cache]
         if missing and len(self.cache) + len(missing) > CACHE_ENTRIES:
             self.cache.clear()
             missing = list(words)
-        raw = [word.encode() for word in missing]
-        rank = [self.ranks.get(word) for word in raw]
-        merged = iter(self.merge([word for word, known in zip(raw, rank) if known is None]))
-        ids = [next(merged) if known is None else np.array([known], np.int32) for known in rank]
-        self.cache.update(zip(missing, zip((i.astype("<u4").tobytes() for i in ids), self.decode(ids))))
+        ranks = {word: self.ranks.get(word.encode()) for word in missing}
+        self.cache.update((word, rank.to_bytes(4, "little")) for word, rank in ranks.items() if rank is not None)
+        new = [word for word, rank in ranks.items() if rank is None]
+        self.cache.update(zip(new, (ids.astype("<u4").tobytes() for ids in self.merge([word.encode() for word in new]))))
 
 
 @lru_cache(maxsize=2)
@@ -163,11 +157,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
     """Adds ``ids`` and ``decoded`` to each row.
 
     ids: the text's tokens, as little-endian unsigned 32-bit integers in one
-    binary value. decoded: the bytes that the ids stand for. Texts are split
+    binary value. decoded: the bytes that these ids stand for. Texts are split
     into pre-tokens, of which each worker merges those that it has not met
     before; nothing is shuffled. Special tokens do not exist here: their
-    strings are ordinary text. Null and empty texts have no tokens. Other
-    columns are kept, apart from those named like a result.
+    strings are ordinary text. Very long texts are encoded whole. Null and
+    empty texts have no tokens; repeated rows each have theirs. Other columns
+    are kept, apart from those named like a result.
     """
     with open(ranks_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -180,8 +175,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
             for part in _slices(batch, place):
                 texts = [bpe.split(value or "") for value in part.column(place).to_pylist()]
                 bpe.learn(set().union(*texts))
-                found = [[bpe.cache[word] for word in words] for words in texts]
-                columns = [pa.array([b"".join([pair[i] for pair in pairs]) for pairs in found], pa.binary()) for i in (0, 1)]
+                ids = [b"".join([bpe.cache[word] for word in words]) for words in texts]
+                columns = [pa.array(column, pa.binary()) for column in (ids, bpe.decode(np.frombuffer(i, "<u4") for i in ids))]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*kept, "ids", "decoded"])
 
     rows = docs.select(*(F.col(f"`{c}`") for c in kept))
@@ -189,6 +184,30 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
     return rows.mapInArrow(encoded, T.StructType([*rows.schema.fields, *added]))
 
 
+def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
+    """Adds ``decoded``, the bytes that each row's ids stand for.
+
+    The ids are in the form that ``encode_texts`` gives. Ids outside the
+    vocabulary stand for nothing; null ids give null. Other columns are kept,
+    apart from one named ``decoded``."""
+    with open(ranks_path, "rb") as file:
+        shared = rows.sparkSession.sparkContext.broadcast(file.read())
+    rows = rows.drop("decoded")
+    names = rows.columns
+    place = names.index(ids_col)
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _worker(shared.value)
+        for batch in batches:
+            for part in _slices(batch, place):
+                ids = part.column(place).to_pylist()
+                found = bpe.decode(np.frombuffer(i or b"", "<u4") for i in ids)
+                column = pa.array([None if i is None else f for i, f in zip(ids, found)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, column], [*names, "decoded"])
+
+    return rows.mapInArrow(decoded, T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())]))
+
+
 def _slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about SLICE_BYTES of text, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(place)), 0).to_numpy(zero_copy_only=False)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_output_dir
-from ..sources.store import exists, materialize, new_version_path
+from ..sources.store import committed_versions, materialize, new_version_path
 
 
 class Rule(NamedTuple):
@@ -62,12 +62,14 @@ def scan_new(texts: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
     ``texts`` has (blob, text), where blob is the text's digest. A blob is
     scanned once for each version of a rule, however many documents or past
     versions hold it. The ledger is a folder of Parquet slices (blob,
-    versions, hits), one per call; a slice counts once it is complete.
+    versions, hits), one per call. A slice counts once it is complete: what a
+    killed scan left is passed over, and its texts are scanned again.
     """
     spark = texts.sparkSession
     wanted = F.array(*[F.lit(rule.version) for rule in rules])
-    if exists(spark, ledger):
-        known = spark.read.parquet(f"{ledger}/v*").groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("_known"))
+    slices = committed_versions(spark, ledger)
+    if slices:
+        known = spark.read.parquet(*slices).groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("_known"))
         texts = texts.join(known, "blob", "left").withColumn("todo", F.array_except(wanted, F.coalesce("_known", F.array().cast("array<string>"))))
         texts = texts.filter("size(todo) > 0").drop("_known")
     else:
@@ -76,7 +78,7 @@ def scan_new(texts: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataFrame:
     unseen = texts.dropDuplicates(["blob"])
     hits = F.concat(*[_hits(F.col("text"), rule) for rule in rules])
     unseen.select("blob", F.col("todo").alias("versions"), hits.alias("hits")).write.parquet(new_version_path(ledger))
-    return spark.read.parquet(f"{ledger}/v*")
+    return spark.read.parquet(*committed_versions(spark, ledger))
 
 
 def spans(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
