@@ -62,10 +62,29 @@ def mix_sources(
     again. Thresholds are nested: a larger target keeps all documents of a
     smaller one, and reruns choose the same documents.
 
-    Rows that share an id are taken together. A null text counts 0 words, a
-    null source is a source of its own, an empty table gives no rows. Other
-    columns are ignored.
+    Rows of a source that share an id are taken together. A null text counts 0
+    words, a null source is a source of its own, an empty table gives no rows.
+    Other columns are ignored.
     """
+    rows, cuts = source_cuts(docs, id_col, source_col, text_col, weights, max_repeats)
+    return (
+        rows.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", copies_taken("doc_id", max_repeats))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
+    )
+
+
+def copies_taken(id_col: str, max_repeats: int) -> Column:
+    """How often the mix takes a document, given the row of its source in ``source_cuts``."""
+    chosen = F.shiftrightunsigned(F.xxhash64(id_col), 64 - SLOT_BITS * LEVELS) < F.col("_threshold")
+    return F.least(F.col("_whole") + chosen.cast("int"), F.lit(max_repeats))
+
+
+def source_cuts(
+    docs: DataFrame, id_col: str, source_col: str, text_col: str, weights: tuple[float, ...], max_repeats: int
+) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, source, size) of every document, and a written table with one row
+    per source: its size, target, whole copies and hash threshold."""
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
     ).withColumn("_hash", F.xxhash64("doc_id"))
@@ -101,12 +120,7 @@ def mix_sources(
         F.col("source").alias("_source"), "source_size", "target",
         F.least(copies, F.lit(max_repeats)).alias("_whole"), F.coalesce("_threshold", F.lit(0)).alias("_threshold"),
     )
-    chosen = F.shiftrightunsigned("_hash", 64 - SLOT_BITS * LEVELS) < F.col("_threshold")
-    return (
-        rows.join(cut, same_source)
-        .withColumn("copies", F.least(F.col("_whole") + chosen.cast("int"), F.lit(max_repeats)))
-        .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
-    )
+    return rows, materialize(cut, "mixing")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +129,16 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def repeat_documents(docs: DataFrame) -> DataFrame:
+def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it,
-    with the columns of ``docs`` (which include doc_id, source and text)."""
-    mixed = mix_sources(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    mixed = mixed.groupBy("_id").agg(F.max("_copies").alias("_copies"))
-    return (
-        docs.join(mixed, docs["doc_id"].eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        .select(*[docs[name] for name in docs.columns])
-    )
+    with the columns of ``docs`` (which include doc_id, source and text).
+
+    Only the table of sources meets the documents, so texts stay where they
+    are unless the sources are too many to broadcast. Null, empty and repeated
+    rows are treated as by ``mix_sources``."""
+    _, cuts = source_cuts(docs, "doc_id", "source", "text", weights, max_repeats)
+    # In a struct, the columns of docs can't clash with those of the sources.
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("_doc"))
+    taken = rows.join(cuts, F.col("_doc.source").eqNullSafe(F.col("_source"))).withColumn("_copies", copies_taken("_doc.doc_id", max_repeats))
+    repeated = taken.filter("_copies > 0").select("_doc", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    return repeated.select(*(F.col("_doc")[name].alias(name) for name in docs.columns))

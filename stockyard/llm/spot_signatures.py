@@ -13,6 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 #: Common words of English, German, French and Spanish.
 COMMON = {
     "en": "a an and are as at be by for from in is it of on that the this to was with",
@@ -97,3 +99,35 @@ def fingerprint_texts(rows: DataFrame, text_col: str, other_cols: Sequence[str]
         *(F.col(f"`{c}`") for c in kept), *(F.lit("").alias(f"{c}_fingerprint") for c in texts), *(F.lit(0.0).alias(f"{c}_likeness") for c in other_cols)
     ).schema
     return ordered.mapInArrow(marked, schema)
+
+
+def similar_fingerprints(prints: DataFrame, print_col: str = "text_fingerprint", least: float = 0.5) -> DataFrame:
+    """(a, b, likeness): each pair of different fingerprints in ``prints`` that
+    are at least ``least`` alike, once.
+
+    Rows with equal fingerprints are found by that column, so copies are
+    compared once. Fingerprints are put into length classes, and only those of
+    one class or of neighbouring ones meet. They meet on a signature among the
+    rarest of either: if all of those differ, too few others are left to be
+    alike. Null and empty fingerprints have no partners."""
+    sets = prints.select(F.col(print_col).alias("print")).filter("length(print) > 0").distinct()
+    sets = sets.withColumn("size", F.length("print") / 8)
+    each = sets.select("print", "size", F.explode(F.regexp_extract_all("print", F.lit(".{8}"), F.lit(0))).alias("signature"))
+    common = each.groupBy("signature").agg(F.count(F.lit(1)).alias("holders"))
+    ranked = each.join(common, "signature").groupBy("print", "size").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("holders", "signature"))), lambda s: s["signature"]).alias("signatures")
+    )
+    # The small margin keeps rounding from shortening a list.
+    rare = F.slice("signatures", F.lit(1), (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int"))
+    length_class = F.floor(F.log("size") / -math.log(least) + 1e-9)
+    keyed = materialize(ranked.select("print", "size", length_class.alias("class"), F.explode(rare).alias("signature")), "signatures")
+    small = keyed.select(
+        F.col("print").alias("a"), F.col("size").alias("size_a"), "signature", F.explode(F.array("class", F.col("class") + 1)).alias("class")
+    )
+    large = keyed.select(F.col("print").alias("b"), F.col("size").alias("size_b"), "signature", "class")
+    ordered = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
+    met = small.join(large, ["class", "signature"]).filter(ordered & (F.col("size_a") >= F.col("size_b") * least - 1e-9)).select("a", "b").distinct()
+    split = lambda c: F.regexp_extract_all(c, F.lit(".{8}"), F.lit(0))
+    shared = F.size(F.array_intersect(split("a"), split("b")))
+    likeness = shared / ((F.length("a") + F.length("b")) / 8 - shared)
+    return met.withColumn("likeness", likeness).filter(F.col("likeness") >= least)

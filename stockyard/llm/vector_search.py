@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 #: Vectors of the searched table, and queries, that meet in one task.
 DATA_ROWS = 8192
 QUERY_ROWS = 8192
-#: A ball of this size, or one that SPREAD smaller balls can't cover, isn't divided further.
+#: Balls of fewer rows, or fewer queries, aren't kept apart; their rows share a leaf.
+BALL_ROWS = 32
+BALL_QUERIES = 8
+#: Queries of a leaf that are compared at once.
 LEAF_ROWS = 256
-SPREAD = 24
 
 
 @dataclass
@@ -28,29 +30,49 @@ class Ball:
     children: list[Ball] = field(default_factory=list)
 
 
-def cover_tree(points: np.ndarray) -> Ball:
+def cover_tree(points: np.ndarray, least: int = BALL_ROWS) -> Ball:
     """Covers the points by one ball and each ball by balls of half its
-    radius, whose centers are points farther apart than that."""
+    radius, whose centers are points farther apart than that.
+
+    Where points lie so far apart that smaller balls hold fewer than ``least``
+    of them, these points form one leaf."""
+
+    def cover(rows: np.ndarray, radius: float) -> list[tuple[int, np.ndarray]]:
+        parts = []
+        while len(rows):
+            # The distances of many possible centers at once; a point covered by an earlier one is none.
+            leads = points[rows[:256]]
+            squares = (leads**2).sum(axis=1)[:, None] + (points[rows] ** 2).sum(axis=1) - 2 * leads @ points[rows].T
+            free = np.ones(len(rows), bool)
+            for i, near in enumerate(squares <= radius**2):
+                if free[i]:
+                    near = near & free
+                    near[i] = True
+                    parts.append((rows[i], rows[near]))
+                    free &= ~near
+            rows = rows[free]
+        return parts
 
     def ball(center: int, rows: np.ndarray) -> Ball:
         apart = np.linalg.norm(points[rows] - points[center], axis=1)
         node = Ball(points[center], float(apart.max()), rows)
-        if len(rows) <= LEAF_ROWS or node.radius == 0:
-            return node
-        rest, parts = rows, []
-        while len(rest) and len(parts) < SPREAD:
-            near = np.linalg.norm(points[rest] - points[rest[0]], axis=1) <= node.radius / 2
-            parts.append((rest[0], rest[near]))
-            rest = rest[~near]
-        if not len(rest):
-            node.children = [ball(*part) for part in parts]
+        if len(rows) >= 2 * least and node.radius > 0:
+            parts = cover(rows, node.radius / 2)
+            node.children = [ball(*part) for part in parts if len(part[1]) >= least]
+            rest = [part for _, part in parts if len(part) < least]
+            if node.children and rest:
+                rest = np.concatenate(rest)
+                node.children.append(Ball(node.center, float(np.linalg.norm(points[rest] - node.center, axis=1).max()), rest))
         return node
 
     return ball(0, np.arange(len(points)))
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's k best rows, -inf where there are fewer.
+def search(
+    queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Scores and ids of each query's k best rows, -inf where there are fewer,
+    and the number of (query, row) pairs that were compared.
 
     Node pairs are visited by falling bound on their inner products. A pair
     is pruned once its bound is below the worst kth score among the node's
@@ -64,8 +86,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
         top = q.center @ d.center + np.linalg.norm(q.center) * d.radius + np.linalg.norm(d.center) * q.radius + q.radius * d.radius
         return top + 1e-9 * abs(top) + 1e-6
 
-    start = cover_tree(queries), cover_tree(data)
-    heap, count = [(-bound(*start), 0, *start)], 1
+    start = cover_tree(queries, BALL_QUERIES), cover_tree(data)
+    heap, count, compared = [(-bound(*start), 0, *start)], 1, 0
     while heap:
         top, _, q, d = heapq.heappop(heap)
         if -top < scores[q.rows, -1].min():
@@ -80,6 +102,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
         for at in range(0, len(q.rows), LEAF_ROWS):
             own = q.rows[at : at + LEAF_ROWS]
             fresh = queries[own] @ data[rows].T
+            compared += fresh.size
             fresh[query_ids[own][:, None] == ids[rows][None, :]] = -np.inf
             better = fresh.max(axis=1) >= scores[own, -1]
             own, fresh = own[better], fresh[better]
@@ -89,7 +112,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
             names = np.hstack([found[own], ids[rows][best]])
             keep = np.lexsort((names, -both), axis=1)[:, :k]
             scores[own], found[own] = np.take_along_axis(both, keep, axis=1), np.take_along_axis(names, keep, axis=1)
-    return scores, found
+    return scores, found, compared
 
 
 def top_matches(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector_col: str = "embedding", k: int = 5, scale: int = 256) -> DataFrame:
@@ -123,7 +146,7 @@ def top_matches(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vecto
         if asked.empty or held.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         query_ids = asked.id.to_numpy()
-        scores, found = search(np.stack(asked.vector), query_ids, np.stack(held.vector), held.id.to_numpy(), k)
+        scores, found, _ = search(np.stack(asked.vector), query_ids, np.stack(held.vector), held.id.to_numpy(), k)
         hit = scores > -np.inf
         return pd.DataFrame({"query_id": np.repeat(query_ids, hit.sum(axis=1)), "vec_id": found[hit], "score": scores[hit].astype(np.int64)})
 
