@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.clock import parse_as_of
 from ..sources.tables import METRIC_COLUMNS
 
 
@@ -89,3 +90,30 @@ def company_facts(wide: DataFrame, clusters: DataFrame, snapshots: DataFrame) ->
     return long.groupBy("company_id", "year", "metric").agg(
         best.alias("b"), F.count(F.lit(1)).alias("n_listings"), (F.min("value") == F.max("value")).alias("listings_agree")
     ).select("company_id", "year", "metric", "b.value", (-F.col("b._first")).alias("source_stock_id"), "n_listings", "listings_agree")
+
+
+def known_by_week(facts: DataFrame, as_of) -> DataFrame:
+    """The latest figures known about each stock on every Monday up to ``as_of``.
+
+    ``facts`` has (stock_id, basis, year, metric, value, fetched_at). A figure is
+    known from the Monday after its fetch. A stock's consolidated figures count
+    from the first Monday that has any, its standalone ones until then. Fetches
+    are reduced to one row per Monday first, so later steps don't grow with
+    the number of fetches."""
+    monday = F.next_day(F.to_date("fetched_at"), "Mon")
+    key = ["stock_id", "basis", "metric"]
+    newest = F.max(F.struct("year", "fetched_at", "value"))
+    weekly = facts.withColumn("start", monday).filter(F.col("start") <= F.lit(parse_as_of(as_of).date()))
+    weekly = weekly.groupBy(*key, "start").agg(newest.alias("r"))
+    in_time = Window.partitionBy(*key).orderBy("start")
+    spans = weekly.select(
+        *key, "start", F.max("r").over(in_time).alias("r"),
+        F.coalesce(F.date_sub(F.lead("start").over(in_time), 7), F.lit(parse_as_of(as_of).date())).alias("end"),
+    )
+    switched = weekly.filter("basis = 'consolidated'").groupBy("stock_id").agg(F.min("start").alias("_switch"))
+    last = F.when(F.col("basis") == "standalone", F.least("end", F.date_sub("_switch", 7))).otherwise(F.col("end"))
+    shown = spans.join(switched, "stock_id", "left").withColumn("end", last).filter("start <= end")
+    return shown.select(
+        F.explode(F.sequence("start", "end", F.expr("INTERVAL 7 DAYS"))).alias("panel_date"), "stock_id", "metric", "basis",
+        "r.year", "r.value", F.col("r.fetched_at").alias("known_from"),
+    )

@@ -165,10 +165,10 @@ def _has_class(tag: str | None, *names: str):
 
 # ---------------------------------------------------------------- statements
 
-def statement_tables(root: Element) -> list[tuple]:
-    """(section, ord, headers, rows, error) for each of the five sections."""
+def statement_tables(root: Element, sections: list[tuple] = SECTIONS) -> list[tuple]:
+    """(section, ord, headers, rows, error) for each of the sections."""
     out = []
-    wanted = {sid for sid, _ in SECTIONS}
+    wanted = {sid for sid, _ in sections}
     first: dict[str, Element] = {}
     for e in root.iter():
         if e.tag == "section":
@@ -177,7 +177,7 @@ def statement_tables(root: Element) -> list[tuple]:
                 first[ident] = e
                 if len(first) == len(wanted):
                     break
-    for ordinal, (section_id, tab_id) in enumerate(SECTIONS, start=1):
+    for ordinal, (section_id, tab_id) in enumerate(sections, start=1):
         section = first.get(section_id)
         if section is None:
             out.append((section_id, ordinal, None, None, "missing_section"))
@@ -217,12 +217,12 @@ SECTIONS_DDL = (
 )
 
 
-def _sections_batches(batches, keys):
+def _sections_batches(batches, keys, sections):
     for batch in batches:
         html = batch.column("html").to_pylist()
         parsed = []
         for doc in html:
-            tables = statement_tables(parse_html(doc or ""))
+            tables = statement_tables(parse_html(doc or ""), sections)
             parsed.append([
                 {"section": s, "section_ord": o, "headers": h, "rows": r, "error": e}
                 for s, o, h, r, e in tables
@@ -231,9 +231,10 @@ def _sections_batches(batches, keys):
         yield pa.RecordBatch.from_arrays(cols, names=keys + ["sections"])
 
 
-def parse_statement_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per page: the key columns plus ``sections``, an array of five
-    (section, section_ord, headers, rows, error) structs in checking order.
+def parse_statement_pages(pages: DataFrame, keys: list[str], sections: list[tuple] = SECTIONS) -> DataFrame:
+    """One row per page: the key columns plus ``sections``, an array of one
+    (section, section_ord, headers, rows, error) struct per section, by default
+    the five yearly ones in checking order.
 
     Only the key columns and ``html`` cross into Python; the result carries no
     HTML, so later stages shuffle the small extracted texts only.
@@ -241,7 +242,7 @@ def parse_statement_pages(pages: DataFrame, keys: list[str]) -> DataFrame:
     key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema.fields if f.name in keys)
     schema = key_fields + ", " + SECTIONS_DDL
     return pages.select(*keys, "html").mapInArrow(
-        lambda it: _sections_batches(it, keys), schema
+        lambda it: _sections_batches(it, keys, sections), schema
     )
 
 

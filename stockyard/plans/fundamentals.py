@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import parse_as_of
 from ..operators import facts as facts_ops
-from ..operators import html, merge, refresh, responses, statements
+from ..operators import estimates, html, merge, refresh, responses, shareholding, statements
 from ..session import new_output_dir, state_dir
 from ..sources import files, store
 from ..sources.tables import Tables
@@ -274,15 +274,48 @@ def refresh_from_page_folder(spark: SparkSession, data_dir: str, page_folder: st
     return FundamentalsRefresh(spark, data_dir, None, as_of, responses_now=pages).run()
 
 
-def fundamentals_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each yearly figure became known and was revised, from every page
-    ever fetched, each judged by the clock of its own fetch."""
+def every_usable_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable responses ever fetched, one per stock, basis and fetch time."""
     usable = responses.usable_responses(Tables(spark, data_dir).fetch_responses)
-    fetches = responses.current_responses(usable, per=["fetched_at"])
+    return responses.current_responses(usable, per=["fetched_at"])
+
+
+def _facts_of_every_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of every page ever fetched, each judged by the clock of its own fetch."""
     keys = [*KEYS, "fetched_at"]
-    parsed = html.parse_statement_pages(fetches, keys)
+    parsed = html.parse_statement_pages(every_usable_fetch(spark, data_dir), keys)
     judged = statements.with_spine(statements.analyze_sections(parsed, F.year("fetched_at"))).filter("verdict = 'ok'")
-    return facts_ops.fact_versions(statements.page_facts(judged, keys))
+    return statements.page_facts(judged, keys)
+
+
+def fundamentals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each yearly figure became known and was revised, from every page
+    ever fetched, each judged by the clock of its own fetch."""
+    return facts_ops.fact_versions(_facts_of_every_fetch(spark, data_dir))
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """For every Monday, the latest yearly figures known about each stock by
+    then, for backtests that must not use later knowledge. Blank cells and
+    trailing-twelve-months values don't count."""
+    reported = _facts_of_every_fetch(spark, data_dir).filter("NOT is_filled AND NOT is_ttm")
+    return facts_ops.known_by_week(store.materialize(reported, "reported-facts"), as_of)
+
+
+def load_quarterly_shareholding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarterly shareholding history of every stock, from every page ever
+    fetched. Writes ``shareholding`` and ``skipped``, the pages that added
+    nothing with the reason, under ``out_dir`` and returns the first."""
+    out = out_dir or new_output_dir(spark, "quarterly-shareholding")
+    tables = store.materialize(shareholding.quarterly_tables(every_usable_fetch(spark, data_dir)), "quarterly-tables")
+    store.write_snapshot(tables.filter("reason IS NOT NULL").select(*shareholding.PAGE, "reason"), f"{out}/skipped")
+    return store.write_snapshot(shareholding.quarterly_shareholding(tables), f"{out}/shareholding")
+
+
+def estimate_blank_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stored zeros would be if the figures had been reported, and the same
+    for held-out figures, to judge the estimates by."""
+    return estimates.estimate_blanks(fundamentals_long(spark, data_dir))
 
 
 def audit_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, facts, refresh, responses
+from ..operators import analytics, facts, fetch_rates, rate_limits, refresh, responses
 from ..session import new_output_dir
 from ..sources import store
 from ..sources.tables import METRIC_COLUMNS, Tables
@@ -99,6 +99,25 @@ def approx_refetch_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFram
     return analytics.heavy_hitters(Tables(spark, data_dir).fetch_responses)
 
 
+def rate_limit_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stocks, hours, page kinds or sectors, alone or combined, that draw
+    far more rate-limited responses than usual."""
+    t = Tables(spark, data_dir)
+    features = rate_limits.response_features(analytics.distinct_responses(t.fetch_responses), t.stock_master)
+    return rate_limits.rate_limit_patterns(store.materialize(features, "response-features"))
+
+
+def plan_fetch_rates(spark: SparkSession, data_dir: str, usual_days: float = 15) -> DataFrame:
+    """How often to fetch each stock's page, at the cost of fetching every page
+    each ``usual_days`` days."""
+    t = Tables(spark, data_dir)
+    stocks = t.stock_master.select("stock_id")
+    pages = responses.usable_responses(t.fetch_responses).join(stocks, "stock_id", "left_semi")
+    changes = store.materialize(fetch_rates.page_changes(pages), "page-changes")
+    rates = store.materialize(fetch_rates.change_rates(stocks, changes, usual_days), "change-rates")
+    return fetch_rates.plan_fetches(rates, rates.count() / usual_days)
+
+
 def page_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fetched consolidated pages differ from the saved page."""
     t = Tables(spark, data_dir)

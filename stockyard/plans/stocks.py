@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import html, listing, merge, responses, search
+from ..operators import html, listing, merge, name_match, renames, responses, search
 from ..session import new_output_dir
 from ..sources import files, store
 from ..sources.tables import Tables
@@ -228,6 +228,26 @@ def dual_listed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def match_listings_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing on another exchange of stocks without an ISIN, by company name."""
+    return name_match.match_by_name(Tables(spark, data_dir).stock_master)
+
+
+def merge_renamed_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gives each listing one id after its ticker changed; returns the next long
+    facts. Under ``out_dir`` it writes ``facts``, ``stock_master``,
+    ``page_snapshots`` and ``retired`` (each retired id with the one that
+    replaces it)."""
+    t = Tables(spark, data_dir)
+    out = out_dir or new_output_dir(spark, "merge-renamed")
+    renamed = store.materialize(renames.renamed_listings(t.stock_master), "renamed")
+    facts = store.write_snapshot(renames.merge_facts(t.yearly_financials, renamed), f"{out}/facts")
+    store.write_snapshot(renames.merge_saved_pages(t.page_snapshots, renamed), f"{out}/page_snapshots")
+    store.write_snapshot(renames.merge_stocks(t.stock_master, renamed), f"{out}/stock_master")
+    store.write_snapshot(renamed.filter("stock_id <> keeps_id").withColumnRenamed("keeps_id", "replaced_by"), f"{out}/retired")
+    return facts
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the default parameters.
 
 INDEX_LOOKUP_SQL = """
