@@ -1,11 +1,31 @@
-"""Estimates of figures that were stored as 0 because their page cell was blank."""
+"""Estimates of figures that were stored as 0 because their page cell was blank.
+
+The logarithm of a figure is taken as its metric's level plus the stock's size
+times what size means for that metric: a factorisation of the table of stocks
+and metrics with one factor. Sales grow with size, a tax rate doesn't.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .analytics import exact_median
+from ..sources.store import materialize
+
+ROUNDS = 4
+#: What estimates are multiplied with at most one of: the one that misses known figures least.
+FACTORS = [math.exp(step / 20) for step in range(-10, 21)]
+
+
+class Metric(NamedTuple):
+    """level and slope give the logarithm of a figure from the stock's size."""
+
+    level: float
+    slope: float
+    factor: float = 1.0
 
 
 def held_out(modulus: int = 10) -> Column:
@@ -13,28 +33,67 @@ def held_out(modulus: int = 10) -> Column:
     return (F.col("stock_id") + F.col("year") + F.length("metric")) % modulus == 0
 
 
+def _per_metric(metrics: dict[str, Metric], field: str) -> Column:
+    return F.create_map(*[F.lit(x) for name, m in metrics.items() for x in (name, float(getattr(m, field)))])
+
+
+def _size(metrics: dict[str, Metric]) -> Column:
+    """A stock's size by least squares from ``cells`` (metric, n, total), drawn
+    a little towards 0, the size of an average stock."""
+    level, slope = _per_metric(metrics, "level"), _per_metric(metrics, "slope")
+    add = lambda of: F.aggregate("cells", F.lit(0.0), lambda total, c: total + of(c))
+    return add(lambda c: slope[c["metric"]] * (c["total"] - c["n"] * level[c["metric"]])) / (1 + add(lambda c: c["n"] * slope[c["metric"]] ** 2))
+
+
+def fit_sizes(known: DataFrame) -> tuple[DataFrame, dict[str, Metric]]:
+    """(stock_id, size) and the metrics that fit the known figures (stock_id, metric, log).
+
+    Each stock is reduced to a count and a sum per metric first. Rounds then
+    fit sizes and metrics in turn; a round returns one row per metric."""
+    cells = known.groupBy("stock_id", "metric").agg(F.count(F.lit(1)).alias("n"), F.sum("log").alias("total"))
+    stocks = materialize(cells.groupBy("stock_id").agg(F.collect_list(F.struct("metric", "n", "total")).alias("cells")), "metric-sums")
+    start = stocks.select(F.inline("cells")).groupBy("metric").agg((F.sum("total") / F.sum("n")).alias("level"))
+    metrics = {r.metric: Metric(r.level, 1.0) for r in start.collect()}
+    for _ in range(ROUNDS if metrics else 0):
+        sized = stocks.select(_size(metrics).alias("u"), F.inline("cells"))
+        sums = sized.groupBy("metric").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("u")).alias("u"), F.sum(F.col("n") * F.col("u") ** 2).alias("uu"),
+            F.sum("total").alias("y"), F.sum(F.col("u") * F.col("total")).alias("uy"),
+        )
+        for r in sums.collect():
+            slope = (r.uy / r.n - r.u * r.y / r.n**2) / (r.uu / r.n - (r.u / r.n) ** 2 + 1e-9)
+            metrics[r.metric] = Metric((r.y - slope * r.u) / r.n, slope)
+    return stocks.select("stock_id", (_size(metrics) if metrics else F.lit(0.0)).alias("size")), metrics
+
+
 def estimate_blanks(long: DataFrame) -> DataFrame:
     """(stock_id, year, metric, estimate, held_out) for each zero and each
     held-out cell of the long facts.
 
-    The stock's own figures of that metric come first: the estimate lies on the
-    line between the nearest years before and after, or equals the nearest
-    one at either end. A stock without any gets the metric's median, of that
-    year if there is one, and 0 if nobody ever reported the metric. Zeros and
-    held-out cells are no evidence."""
+    Zeros and held-out cells are no evidence. A stock without known figures
+    counts as an average one, a metric without any as an average metric;
+    without known figures at all, estimates are 0."""
     finite = ~F.isnan("value") & (F.abs("value") < float("inf"))
     cells = long.filter(finite).withColumn("held_out", held_out() & (F.col("value") != 0))
-    cells = cells.withColumn("known", F.when((F.col("value") != 0) & ~F.col("held_out"), F.struct("year", "value")))
-    own = Window.partitionBy("stock_id", "metric").orderBy("year")
-    before = F.last("known", ignorenulls=True).over(own.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first("known", ignorenulls=True).over(own.rowsBetween(1, Window.unboundedFollowing))
-    asked = cells.withColumns({"b": before, "a": after}).filter(F.col("known").isNull())
-    share = (F.col("year") - F.col("b.year")) / F.greatest(F.col("a.year") - F.col("b.year"), F.lit(1))
-    between = F.col("b.value") * (1 - share) + F.col("a.value") * share
-
-    evidence = cells.filter(F.col("known").isNotNull()).select("metric", "year", "value")
-    by_year = exact_median(evidence, ["metric", "year"], "value", "_of_year")
-    ever = exact_median(evidence, ["metric"], "value", "_ever")
-    filled = asked.join(by_year, ["metric", "year"], "left").join(ever, ["metric"], "left")
-    estimate = F.coalesce(between, F.col("b.value"), F.col("a.value"), "_of_year", "_ever", F.lit(0.0))
-    return filled.select("stock_id", "year", "metric", estimate.alias("estimate"), "held_out")
+    evidence = cells.filter((F.col("value") != 0) & ~F.col("held_out"))
+    known = materialize(evidence.select("stock_id", "metric", F.log(F.abs("value")).alias("log"), F.signum("value").alias("sign")), "known-figures")
+    sizes, metrics = fit_sizes(known)
+    sizes = materialize(sizes, "stock-sizes")
+    if not metrics:
+        return cells.filter("value = 0").select("stock_id", "year", "metric", F.lit(0.0).alias("estimate"), "held_out")
+
+    def log_of(metric: Column) -> Column:
+        fitted = _per_metric(metrics, "level")[metric] + _per_metric(metrics, "slope")[metric] * F.coalesce("size", F.lit(0.0))
+        return F.greatest(F.lit(-300.0), F.least(F.lit(300.0), fitted))
+
+    ratio = F.exp(log_of(F.col("metric")) - F.col("log"))
+    misses = [F.percentile_approx(F.abs(F.lit(f) * ratio - 1), 0.5, 1000).alias(f"f{i}") for i, f in enumerate(FACTORS)]
+    for r in known.join(sizes, "stock_id").groupBy("metric").agg(F.sum("sign").alias("sign"), *misses).collect():
+        best = min(range(len(FACTORS)), key=lambda i: r[f"f{i}"])
+        metrics[r.metric] = metrics[r.metric]._replace(factor=math.copysign(FACTORS[best], r.sign))
+    average = Metric(*(sum(column) / len(metrics) for column in zip(*metrics.values())))
+    metrics[""] = average
+    asked = cells.filter((F.col("value") == 0) | F.col("held_out")).join(sizes, "stock_id", "left")
+    name = F.when(F.col("metric").isin(list(metrics)), F.col("metric")).otherwise("")
+    estimate = F.exp(log_of(name)) * _per_metric(metrics, "factor")[name]
+    return asked.select("stock_id", "year", "metric", estimate.alias("estimate"), "held_out")
