@@ -24,6 +24,8 @@ COMMON = {
 }
 ANCHORS = frozenset(word for words in COMMON.values() for word in words.split())
 CHAIN = 2
+#: Characters of text whose fingerprints a task holds at once.
+PART_CHARS = 4_000_000
 WORD = regex.compile(r"[\p{L}\p{N}]+")
 
 
@@ -74,25 +76,36 @@ def fingerprint_texts(rows: DataFrame, text_col: str, other_cols: Sequence[str]
 
     A fingerprint lists all signatures, sorted, as 8 hex digits each; equal
     texts have equal ones, and the likeness of any two can be found again from
-    them. Nulls count as empty texts. Rows are independent, so nothing is
-    shuffled. The text columns themselves are dropped, other columns are kept.
+    them. Nulls count as empty texts; very long texts count whole. Rows are
+    independent, so nothing is shuffled, and repeated rows each have a result.
+    The text columns are dropped, and so are columns named like a result;
+    other columns are kept.
     """
     texts = [text_col, *other_cols]
-    kept = [c for c in rows.columns if c not in texts]
+    results = {f"{c}_fingerprint" for c in texts} | {f"{c}_likeness" for c in other_cols}
+    kept = [c for c in rows.columns if c not in texts and c not in results]
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            first, size = 0, 0
             prints: dict[str, list[str]] = {c: [] for c in texts}
             alike: dict[str, list[float]] = {c: [] for c in other_cols}
-            for values in zip(*(batch.column(len(kept) + i) for i in range(len(texts)))):
-                sets = [signatures(value.as_py() or "") for value in values]
+            for row in range(batch.num_rows):
+                values = [batch.column(len(kept) + i)[row].as_py() or "" for i in range(len(texts))]
+                size += sum(map(len, values))
+                sets = [signatures(value) for value in values]
                 for name, found in zip(texts, sets):
                     prints[name].append(found.astype(">u4").tobytes().hex())
                 for name, found in zip(other_cols, sets[1:]):
                     alike[name].append(likeness(sets[0], found, least))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(kept)], *map(pa.array, prints.values()), *(pa.array(v, pa.float64()) for v in alike.values())], schema.names
-            )
+                # Results leave in small parts, as batches may hold many long texts.
+                if size > PART_CHARS or row == batch.num_rows - 1:
+                    same = batch.slice(first, row + 1 - first).columns[: len(kept)]
+                    columns = [*same, *map(pa.array, prints.values()), *(pa.array(v, pa.float64()) for v in alike.values())]
+                    yield pa.RecordBatch.from_arrays(columns, schema.names)
+                    first, size = row + 1, 0
+                    for column in [*prints.values(), *alike.values()]:
+                        column.clear()
 
     ordered = rows.select(*(F.col(f"`{c}`") for c in [*kept, *texts]))
     schema = ordered.select(

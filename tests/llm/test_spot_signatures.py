@@ -20,3 +20,12 @@ def test_similar_pairs_equal_those_of_all_pairs(spark, least):
         frozenset((p, q)): len(s & t) / len(s | t) for s, p in zip(sets, prints) for t, q in zip(sets, prints) if p < q and len(s & t) >= least * len(s | t)
     }
     assert found == pytest.approx(expected) and len(expected) > 30
+
+
+def test_results_in_small_parts_and_clashing_columns(spark, odd_docs, monkeypatch):
+    whole = spot_signatures.fingerprint_texts(odd_docs, "text", ["lang"])
+    monkeypatch.setattr(spot_signatures, "PART_CHARS", 1)
+    clash = odd_docs.selectExpr("*", "'own' AS text_fingerprint", "'own' AS lang_likeness")
+    parts = spot_signatures.fingerprint_texts(clash, "text", ["lang"])
+    assert parts.columns == whole.columns
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
