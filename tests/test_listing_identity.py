@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -31,12 +32,29 @@ def plain_matches(rows, least=0.6):
     return result
 
 
-@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["sf0.1", "odd"])
 def test_matches_equal_those_of_all_pairs(spark, data_root, name):
     stocks = Tables(spark, os.path.join(data_root, name)).stock_master
     found = {r.stock_id: tuple(r)[1:] for r in name_match.match_by_name(stocks).collect()}
     expected = plain_matches(stocks.collect())
-    assert found.keys() == expected.keys()
+    assert found.keys() == expected.keys() and (expected or name == "odd")
+    assert all(found[i] == pytest.approx(expected[i], abs=1.1e-6) for i in found)
+
+
+def test_many_near_names(spark):
+    """Made-up names that differ in a few letters."""
+    rng = random.Random(8)
+    words = ["Acme", "Bolt", "Crate", "Dynamo", "Engine", "Forge", "Works", "Ltd", "Limited", "India"]
+    rows = []
+    for i in range(1500):
+        letters = list(" ".join(rng.choices(words, k=rng.randrange(1, 5))))
+        for _ in range(rng.randrange(3)):
+            letters[rng.randrange(len(letters))] = rng.choice("aeiou ")
+        rows.append((i, i % 3, None, "".join(letters), None, rng.choice([None, f"IN{i}"]), None, None, None))
+    stocks = spark.createDataFrame(rows, SCHEMAS["stock_master"])
+    found = {r.stock_id: tuple(r)[1:] for r in name_match.match_by_name(stocks).collect()}
+    expected = plain_matches(stocks.collect())
+    assert found.keys() == expected.keys() and len(expected) > 100
     assert all(found[i] == pytest.approx(expected[i], abs=1.1e-6) for i in found)
 
 
