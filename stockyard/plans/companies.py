@@ -1,12 +1,12 @@
 """Company-level jobs: identity clusters, twin-listing sectors, near-duplicate
-descriptions, the sector classifier and the rejection report."""
+descriptions, peer groups, the sector classifier and the rejection report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import classify, facts, identity, listing, responses, search, similarity
+from ..operators import classify, comparables, facts, identity, listing, responses, search, similarity
 from ..operators.refresh import stale_stocks
 from ..sources import store
 from ..sources.tables import Tables
@@ -56,6 +56,12 @@ def description_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.copy_groups(Tables(spark, data_dir).stock_master)
 
 
+def comparable_companies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The companies whose descriptions are most like each company's own, as a
+    peer group for comparing figures."""
+    return comparables.comparable_companies(Tables(spark, data_dir).stock_master, k)
+
+
 def company_fundamentals(spark: SparkSession, data_dir: str, base_url: str = BASE_URL) -> DataFrame:
     """One set of yearly facts per company, so that a company listed on several
     exchanges counts once."""
