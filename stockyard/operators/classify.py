@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,16 @@ def sector_model(train: DataFrame, features: int = 1 << 18):
 
     Each L-BFGS iteration is one distributed aggregation of gradients over
     the training rows, so fitting scales out with the data; the model itself
-    is (classes x hashed features), independent of the row count. Training
-    goes on until the loss no longer improves. Features are computed once and
+    is at most (classes x hashed features), independent of the row count.
+    Features without a word, or alike in all rows, tell nothing and are left
+    out of it. Training goes on until the loss no longer improves. Features are computed once and
     kept, with spill to disk, while the iterations read them."""
     prepare = Pipeline(stages=[
         StringIndexer(inputCol="sector", outputCol="label"),
         RegexTokenizer(inputCol="about", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
-        IDF(inputCol="tf", outputCol="features"),
+        IDF(inputCol="tf", outputCol="weighed"),
+        VarianceThresholdSelector(featuresCol="weighed", outputCol="features"),
     ]).fit(train)
     rows = prepare.transform(train).select("label", "features").persist()
     classifier = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=1000,
