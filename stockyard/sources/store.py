@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +100,8 @@ class BatchLog:
     written once: when a micro-batch is replayed after a failure, a committed
     slice is kept as it is, and a slice left half-written (only Spark's hidden
     temporary files) is written again under the next attempt. Readers see
-    committed files only.
+    committed files only. ``merge_slices`` keeps what they read from growing
+    with the number of micro-batches.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -116,12 +119,46 @@ class BatchLog:
                 return
             attempt += 1
 
+    def slices(self) -> dict[int, str]:
+        """The folder of each committed slice by batch_id, oldest first."""
+        fs, pattern = _path(self.spark, f"{self.root}/batch_id=*/attempt=*/_SUCCESS")
+        folders = [marker.getPath().getParent() for marker in fs.globStatus(pattern) or []]
+        return dict(sorted((int(f.getParent().getName().removeprefix("batch_id=")), f.toString()) for f in folders))
+
+    def merged(self) -> BatchLog:
+        """The log of merged slices; its newest stands for all slices up to its batch_id."""
+        return BatchLog(self.spark, f"{self.root}/merged")
+
     def read(self) -> DataFrame | None:
-        """Every committed slice, with its batch_id and attempt columns."""
-        if not exists(self.spark, self.root):
-            return None
-        reader = self.spark.read.option("basePath", self.root)
-        return reader.parquet(f"{self.root}/batch_id=*/attempt=*")
+        """The newest merged slice and every committed slice after it, with
+        their batch_id and attempt columns; None without any."""
+        merged = self.merged()
+        done = list(merged.slices().items())[-1:]
+        later = [path for batch_id, path in self.slices().items() if not done or batch_id > done[0][0]]
+        parts = [
+            self.spark.read.option("basePath", root).parquet(*paths)
+            for root, paths in [(merged.root, [path for _, path in done]), (self.root, later)] if paths
+        ]
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def merge_slices(self, before: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Let one slice stand for those of all micro-batches before ``before``.
+
+        ``merge`` gets their rows and returns those that still count. It is
+        called once the slices since the last merge hold as many bytes as
+        the merged slice, so a reader reads about twice the rows that count at
+        most, and a row is rewritten less often the larger the table is. The
+        single slices stay in place, but aren't read again."""
+        merged = self.merged()
+        done = list(merged.slices().items())[-1:]
+        since = {i: path for i, path in self.slices().items() if i < before and (not done or i > done[0][0])}
+        if len(since) > 1 and sum(map(self._bytes, since.values())) >= sum(self._bytes(path) for _, path in done):
+            rows = self.read().filter(F.col("batch_id") < before)
+            merged.write(merge(rows).drop("batch_id", "attempt"), max(since))
+
+    def _bytes(self, path: str) -> int:
+        fs, p = _path(self.spark, path)
+        return fs.getContentSummary(p).getLength()
 
     def latest_per_key(self, keys: list[str], only: DataFrame | None = None) -> DataFrame | None:
         """Rows of the newest slice that holds each key; with ``only``, just
@@ -132,9 +169,10 @@ class BatchLog:
             return None
         if only is not None:
             log = log.join(only, only.columns, "left_semi")
-        newest = log.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
-        return (
-            log.join(newest, keys)
-            .filter(F.col("batch_id") == F.col("_newest"))
-            .drop("_newest", "batch_id", "attempt")
-        )
+        return newest_slices(log, keys).drop("batch_id", "attempt")
+
+
+def newest_slices(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a batch log that belong to the newest slice with their key."""
+    newest = log.groupBy(*keys).agg(F.max("batch_id").alias("_newest"))
+    return log.join(newest, keys).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")

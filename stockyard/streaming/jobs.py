@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from ..operators import html, listing, merge, responses, sessions, statements
 from ..operators.facts import stored_facts
-from ..sources.store import BatchLog, materialize, new_version_path, write_snapshot
+from ..sources.store import BatchLog, materialize, new_version_path, newest_slices, write_snapshot
 from ..sources.tables import SCHEMAS
 
 LATE_AFTER = "24 hours"
 WINDOW = "1 hour"
 SESSION_GAP_SECONDS = 30 * 60
+COUNT_KEYS = ["window_start", "hour", "status", "stock_id"]
 
 
 @dataclass
@@ -64,14 +65,20 @@ def current_responses_stream(spark: SparkSession, landing_dir: str, out_root: st
     """Keep the current response per (stock_id, basis) as responses land.
 
     Each micro-batch appends the winners among its own rows, and the table is
-    the winner per key over all slices. The choice goes by fetch time, so a
+    the winner per key over all slices. From time to time the slices so far are
+    merged into one, without the responses that lost. The choice goes by fetch time, so a
     late-landing older response never replaces a newer one and a late newer
     one does. No page text is kept in streaming state.
     """
     paths = StreamPaths(out_root)
     log = paths.log(spark, "current")
     src = landing_stream(spark, landing_dir, "fetch_responses", files_per_batch)
-    run(src.writeStream.foreachBatch(lambda batch, i: log.write(responses.current_responses(batch), i)), paths.checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        log.merge_slices(batch_id, responses.current_responses)
+        log.write(responses.current_responses(batch), batch_id)
+
+    run(src.writeStream.foreachBatch(apply), paths.checkpoint)
     return current_table(spark, out_root)
 
 
@@ -118,8 +125,12 @@ def fetch_status_windows_stream(spark: SparkSession, landing_dir: str, out_root:
     counts = on_time.groupBy(F.window("_event", WINDOW), _hour("fetched_at").alias("hour"), "status", "stock_id").agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.col("window.start").alias("window_start"), "hour", "status", "stock_id", "n")
-    run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: counts_log.write(b, i)),
-        paths.checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counts_log.merge_slices(batch_id, lambda log: newest_slices(log, COUNT_KEYS))
+        counts_log.write(batch, batch_id)
+
+    run(counts.writeStream.outputMode("update").foreachBatch(apply), paths.checkpoint)
     return status_windows_table(spark, out_root)
 
 
@@ -129,7 +140,7 @@ def _hour(name: str) -> Column:
 
 
 def status_windows_table(spark: SparkSession, out_root: str) -> DataFrame:
-    per_stock = StreamPaths(out_root).log(spark, "counts").latest_per_key(["window_start", "hour", "status", "stock_id"])
+    per_stock = StreamPaths(out_root).log(spark, "counts").latest_per_key(COUNT_KEYS)
     return per_stock.groupBy("hour", "status").agg(
         F.sum("n").cast("bigint").alias("n_responses"),
         F.count_distinct("stock_id").cast("bigint").alias("n_stocks"),
@@ -174,6 +185,7 @@ def fetch_sessions_stream(spark: SparkSession, landing_dir: str, out_root: str,
         events_log.write(fresh, batch_id)
         touched = batch.select("stock_id").distinct()
         all_events = events_log.read().join(touched, "stock_id", "left_semi").drop("batch_id", "attempt")
+        sessions_log.merge_slices(batch_id, lambda log: newest_slices(log, ["stock_id"]))
         sessions_log.write(sessions_of(all_events), batch_id)
 
     run(src.writeStream.foreachBatch(apply), paths.checkpoint)
@@ -252,6 +264,7 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
     src = src.filter(F.col("basis").isin(*responses.BASES)).join(stale_ids, "stock_id", "left_semi")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        cur_log.merge_slices(batch_id, responses.current_responses)
         cur_log.write(responses.current_responses(batch), batch_id)
         landed = cur_log.read()
         touched = landed.filter(F.col("batch_id") == batch_id).select("stock_id").distinct()

@@ -28,3 +28,21 @@ def test_batch_log_keeps_first_commit_and_skips_partial(spark, tmp_path):
     assert latest == {1: "c", 2: "d"}
     only = spark.createDataFrame([(2,)], "k INT")
     assert [r.v for r in log.latest_per_key(["k"], only=only).collect()] == ["d"]
+
+
+def test_merged_slices_bound_what_is_read(spark, tmp_path):
+    log, expected = store.BatchLog(spark, str(tmp_path / "log")), {}
+    assert log.read() is None
+    for i in range(12):
+        log.merge_slices(i, lambda rows: store.newest_slices(rows, ["k"]))
+        new = {k: f"{i}-{k}" for k in (i % 3, 3)}
+        log.write(spark.createDataFrame(list(new.items()), "k INT, v STRING").coalesce(1), i)
+        expected |= new
+        assert {r.k: r.v for r in log.latest_per_key(["k"]).collect()} == expected
+    assert len(log.slices()) == 12 and log.read().count() <= 3 * len(expected)
+    merged = log.merged().slices()
+    # A replayed micro-batch merges nothing anew, and a merge killed half-way is done again.
+    log.merge_slices(max(merged), lambda rows: rows.limit(0))
+    assert log.merged().slices() == merged and max(merged) < 11
+    os.makedirs(tmp_path / "log" / "merged" / "batch_id=11" / "attempt=0" / "_temporary")
+    assert {r.k: r.v for r in log.latest_per_key(["k"]).collect()} == expected
