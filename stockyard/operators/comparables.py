@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +16,17 @@ from ..functions.text import trim_space
 from ..sources.store import materialize
 from .analytics import salted_top_k
 
+# Tasks receive the comparison by value, so executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
-#: Similarities are compared after rounding to six decimals.
-SLACK = 1e-6
-#: Words that add up to this share of the least similarity are left for the full
-#: comparison. Any share up to 1 gives the same peers; a small one lets fewer pairs through.
-LEFT_OUT = 0.3
+#: Blocks are as many as the root of the descriptions over this number, so that
+#: both the copies of a description and the size of a block grow with the root.
+BLOCK_FACTOR = 2000
+#: Words that a larger share of a block uses are multiplied as a matrix, the others one by one.
+COMMON = 0.05
+#: Descriptions compared with a whole block at once.
+ROWS_AT_ONCE = 64
 
 
 def described_companies(stocks: DataFrame) -> DataFrame:
@@ -34,69 +46,95 @@ def described_companies(stocks: DataFrame) -> DataFrame:
 
 
 def word_weights(companies: DataFrame) -> DataFrame:
-    """(id, word, weight, rest) of one description per group, scaled to length 1.
+    """(id, words, weights) of one description per group, its weights scaled to length 1.
 
     A word weighs its occurrences times ln(companies / companies that use it).
-    Words that say most for the fewest companies come first. ``rest`` is the
-    most that a word and those after it can add to a similarity: no more than
-    their length, nor than they add where each of them weighs most."""
+    Words that all companies use weigh nothing and are left out."""
     total = companies.count()
     held = companies.groupBy("group_id").agg(F.count(F.lit(1)).alias("held"))
     texts = companies.filter("stock_id = group_id").join(held, "group_id")
     counts = texts.select(F.col("group_id").alias("id"), "held", F.explode("words").alias("word"))
     counts = materialize(counts.groupBy("id", "held", "word").agg(F.count(F.lit(1)).alias("times")), "word-counts")
     used = counts.groupBy("word").agg(F.sum("held").alias("used")).filter(F.col("used") < total)
-    own = Window.partitionBy("id")
     weight = F.col("times") * F.log(F.lit(total) / F.col("used"))
-    scaled = counts.join(used, "word").withColumn("weight", weight)
-    scaled = scaled.withColumn("weight", F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(own)))
-    scaled = materialize(scaled, "scaled-words")
-    scaled = scaled.join(scaled.groupBy("word").agg(F.max("weight").alias("top")), "word")
-    adds = F.col("weight") * F.col("top")
-    rising = own.orderBy(adds / F.col("used"), "word").rowsBetween(Window.unboundedPreceding, 0)
-    rest = F.least(F.sqrt(F.sum(F.col("weight") ** 2).over(rising)), F.sum(adds).over(rising))
-    return materialize(scaled.select("id", "word", "weight", rest.alias("rest")), "word-weights")
-
-
-def cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The similarity of each pair (id, peer), rounded."""
-    one = weights.select("id", "word", F.col("weight").alias("a"))
-    other = weights.select(F.col("id").alias("peer"), "word", F.col("weight").alias("b"))
-    shared = pairs.select("id", "peer").join(one, "id").join(other, ["peer", "word"])
-    return shared.groupBy("id", "peer").agg(F.round(F.sum(F.col("a") * F.col("b")), 6).alias("similarity"))
-
-
-def least_similarity(weights: DataFrame, k: int) -> DataFrame:
-    """(id, least): a similarity that at least ``k`` others reach.
-
-    They are looked for among the descriptions in which one of the words
-    weighs most. That may miss better ones, which only makes ``least`` lower."""
-    heaviest = salted_top_k(weights, ["word"], [F.desc("weight"), F.asc("id")], 2 * k)
-    heaviest = heaviest.select("word", F.col("id").alias("peer"), F.col("weight").alias("b"))
-    met = weights.join(heaviest, "word").filter("id != peer")
-    met = met.groupBy("id", "peer").agg(F.sum(F.col("weight") * F.col("b")).alias("part"))
-    tried = salted_top_k(met, ["id"], [F.desc("part"), F.asc("peer")], k)
-    found = cosines(tried, weights).groupBy("id").agg(F.min("similarity").alias("least"), F.count(F.lit(1)).alias("n"))
-    return found.filter(F.col("n") == k).select("id", "least")
+    own = counts.join(used, "word").select("id", "word", weight.alias("weight")).groupBy("id").agg(
+        F.collect_list(F.struct("word", "weight")).alias("own"), F.sqrt(F.sum(F.col("weight") ** 2)).alias("length")
+    )
+    scaled = F.transform("own.weight", lambda w: w / F.col("length"))
+    return materialize(own.select("id", F.col("own.word").alias("words"), scaled.alias("weights")), "word-weights")
+
+
+def block_peers(rows: pa.Table, k: int) -> pa.Table:
+    """(id, peer, similarity): for each description with ``asks``, the ``k`` most
+    like it of those without, the lower id first among equals."""
+    rows = rows.sort_by("id")
+    ids, asks = rows["id"].to_numpy(), rows["asks"].to_numpy()
+    words = rows["words"].combine_chunks()
+    code = words.flatten().dictionary_encode().indices.to_numpy()
+    weight = rows["weights"].combine_chunks().flatten().to_numpy()
+    of = np.repeat(np.arange(len(ids)), pc.list_value_length(words).to_numpy())
+    place = np.where(asks, np.cumsum(asks), np.cumsum(~asks))[of] - 1
+    asking, peers = ids[asks], ids[~asks]
+    found = [pa.table({"id": ids[:0], "peer": ids[:0], "similarity": np.zeros(0)})]
+    if not len(asking) or not len(peers):
+        return found[0]
+
+    n_words = code.max() + 1
+    used = np.bincount(code[~asks[of]], minlength=n_words)
+    common = used > COMMON * len(peers)
+    column = np.cumsum(common) - 1
+    matrix = np.zeros((common.sum(), len(peers)))
+    inside = ~asks[of] & common[code]
+    matrix[column[code[inside]], place[inside]] = weight[inside]
+    rare = np.flatnonzero(~asks[of] & ~common[code])
+    rare = rare[np.argsort(code[rare], kind="stable")]
+    used[common] = 0
+    begin = np.cumsum(used) - used
+    rare_place, rare_weight = place[rare], weight[rare]
+
+    code, weight, place = code[asks[of]], weight[asks[of]], place[asks[of]]
+    for start in range(0, len(asking), ROWS_AT_ONCE):
+        some = asking[start:start + ROWS_AT_ONCE]
+        own = slice(*np.searchsorted(place, [start, start + len(some)]))
+        c, w, row = code[own], weight[own], place[own] - start
+        left = np.zeros((len(some), len(matrix)))
+        left[row[common[c]], column[c[common[c]]]] = w[common[c]]
+        alike = left @ matrix
+        times = used[c]
+        met = np.repeat(begin[c] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        np.add.at(alike.reshape(-1), np.repeat(row * len(peers), times) + rare_place[met], np.repeat(w, times) * rare_weight[met])
+        itself = np.minimum(np.searchsorted(peers, some), len(peers) - 1)
+        alike[peers[itself] == some, itself[peers[itself] == some]] = 0
+        least = np.partition(alike, -k, axis=1)[:, -k] if len(peers) > k else np.zeros(len(some))
+        # Equals are told after rounding, so all that may round to the least one stay in.
+        row, at = np.nonzero(alike >= np.maximum(least - 1.1e-6, 4e-7)[:, None])
+        similarity = np.round(alike[row, at], 6)
+        order = np.lexsort((-similarity, row))
+        row, at, similarity = row[order], at[order], similarity[order]
+        best = (np.arange(len(row)) - np.searchsorted(row, row) < k) & (similarity > 0)
+        found.append(pa.table({"id": some[row[best]], "peer": peers[at[best]], "similarity": similarity[best]}))
+    return pa.concat_tables(found)
 
 
 def nearest_descriptions(weights: DataFrame, k: int) -> DataFrame:
     """(id, peer, similarity) of the ``k`` other descriptions most like each one.
 
-    Descriptions meet on leading words only. The words after them can't add up
-    to the least similarity that counts, so one that shares nothing else can't
-    be among the best. Of those that met, only the ones that could still reach
-    it are compared in full."""
-    asked = weights.join(least_similarity(weights, k), "id", "left").fillna(0.0, ["least"])
-    leads = F.col("rest") >= F.col("least") * LEFT_OUT - SLACK
-    after = F.max(F.when(~leads, F.col("rest"))).over(Window.partitionBy("id"))
-    asked = asked.withColumn("after", F.coalesce(after, F.lit(0.0))).filter(leads)
-    others = weights.select(F.col("id").alias("peer"), "word", F.col("weight").alias("b"))
-    met = asked.join(others, "word").filter("id != peer").groupBy("id", "peer", "least", "after").agg(
-        F.sum(F.col("weight") * F.col("b")).alias("part")
-    )
-    near = cosines(met.filter(F.col("part") + F.col("after") >= F.col("least") - SLACK), weights).filter("similarity > 0")
-    return salted_top_k(near, ["id"], [F.desc("similarity"), F.asc("peer")], k).select("id", "peer", "similarity")
+    Every two descriptions are compared, block by block: a task holds two
+    blocks and returns ``k`` peers per description at most, so no list of pairs
+    is ever stored. The similarity is rounded to six decimals."""
+    blocks = math.ceil(math.sqrt(weights.count() / BLOCK_FACTOR)) or 1
+    dealt = weights.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    ).withColumn("asks", F.explode(F.array(F.lit(True), F.lit(False))))
+    pair = F.when(F.col("asks"), F.col("block") * blocks + F.col("other")).otherwise(F.col("other") * blocks + F.col("block"))
+    dealt = dealt.select(pair.alias("pair"), "asks", "id", "words", "weights").repartition(blocks * blocks, "pair")
+
+    def peers(rows: pa.Table) -> pa.Table:
+        return block_peers(rows, k)
+
+    near = dealt.groupBy("pair").applyInArrow(peers, "id long, peer long, similarity double")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer")
+    return near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k).drop("place")
 
 
 def comparable_companies(stocks: DataFrame, k: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import unicodedata
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from stockyard.operators import comparables
@@ -67,3 +68,15 @@ def test_words_of_all_companies_make_no_peers(spark):
     schema = "stock_id long, isin_number string, about string"
     assert found_peers(spark.createDataFrame(rows, schema)) == {}
     assert found_peers(spark.createDataFrame([], schema)) == {}
+
+
+def test_peers_are_found_across_blocks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(comparables, "BLOCK_FACTOR", 10)
+    stocks = Tables(spark, os.path.join(data_root, "sf0.01")).stock_master.select("stock_id", "isin_number", "about")
+    assert found_peers(stocks) == plain_peers([tuple(r) for r in stocks.collect()])
+
+
+def test_a_block_returns_no_more_than_the_peers_asked_for():
+    rows = [{"id": i, "asks": asks, "words": ["steel", f"w{i}"], "weights": [0.8, 0.6]} for i in range(50) for asks in (True, False)]
+    found = comparables.block_peers(pa.Table.from_pylist(rows), 3).to_pylist()
+    assert len(found) == 150 and [r["peer"] for r in found if r["id"] == 1] == [0, 2, 3]
