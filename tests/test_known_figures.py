@@ -114,3 +114,11 @@ def test_estimates_follow_size_and_metric(spark):
     assert [found[k] for k in blank[:4]] == pytest.approx([200, -21, 12, 12], rel=0.1)
     none = estimates.estimate_blanks(frame.filter("value = 0")).collect()
     assert len(none) == len(blank) and all(r.estimate == 0 for r in none)
+
+
+def test_a_size_is_worked_out_once_per_stock(spark):
+    stocks = spark.createDataFrame([(1, [("sales", 2, 9.0), ("tax", 1, 3.0)])], "stock_id long, cells array<struct<metric: string, n: long, total: double>>")
+    cells = estimates.sized_cells(stocks, {"sales": estimates.Metric(4.0, 1.0), "tax": estimates.Metric(2.0, 1.0)})
+    assert len({r.u for r in cells.collect()}) == 1 and cells.count() == 2
+    above, below = cells._jdf.queryExecution().optimizedPlan().toString().split("Generate")
+    assert "aggregate(" not in above and "aggregate(" in below
