@@ -57,12 +57,12 @@ def statement_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_headers(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Each statement header as a year or TTM column, with whether it is kept."""
-    return statements.period_headers(_all_usable_analyzed(spark, data_dir, as_of))
+    return statements.period_headers(statements.analyze_periods(_all_usable_parsed(spark, data_dir), as_of))
 
 
 def section_doubt(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Sections that look out of date or too short to trust."""
-    return statements.section_doubt(_all_usable_analyzed(spark, data_dir, as_of))
+    return statements.section_doubt(statements.analyze_periods(_all_usable_parsed(spark, data_dir), as_of))
 
 
 def clean_cells(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -171,3 +171,11 @@ def test_pages_are_read_a_few_at_a_time():
         parts = list(read)
         assert max(part.num_rows for part in parts) <= 100
         assert [i for part in parts for i in part["stock_id"].to_pylist()] == list(range(1000))
+
+
+def test_doubt_is_told_from_headers_alone(spark):
+    parsed = html.parse_statement_pages(pages_df(spark, [(1, "consolidated", full_page()), (2, "standalone", "<p>no tables</p>")]), statements.PAGE_KEYS)
+    periods = statements.analyze_periods(parsed, AS_OF)
+    told, whole = (sorted(map(tuple, statements.section_doubt(df).collect())) for df in (periods, statements.analyze_sections(parsed, AS_OF)))
+    assert told and told == whole
+    assert "bad_number" not in periods.schema.simpleString()
