@@ -8,10 +8,11 @@ similarity J is a candidate with probability 1 - (1 - J^r)^b, which is near 1
 for near-copies and small for texts that merely share boilerplate. Each
 candidate's Jaccard similarity is then computed exactly on the shingle sets.
 
-Texts with identical shingle sets are collapsed to one representative before
-the band join, so a description copied many times adds one row to the
-candidate search, not a block of pairs; the copies are paired afterwards, as
-the report lists every pair.
+Each text is sent to its bands together with its hashed shingles and the
+stocks that carry it, so a band compares its texts where they meet and lists
+the pairs of stocks right there. What is moved grows with the descriptions,
+not with the pairs. A text copied many times is compared once per
+``COPIES_AT_ONCE`` stocks, although the report lists every pair.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import bind
 from ..sources.store import materialize
 
 SHINGLE_WORDS = 3
 BANDS = 12
 ROWS_PER_BAND = 8
+#: Stocks with the same text that are kept in one row.
+COPIES_AT_ONCE = 1000
 
 
 def lower_words(text: Column) -> Column:
@@ -62,55 +66,53 @@ def word_shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
     return F.array_distinct(F.when(F.size(words) < n, F.array(F.array_join(words, " "))).otherwise(grams))
 
 
-def band_buckets(reps: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
-    """(text_key, band, bucket) for every band of every text's MinHash signature.
+def band_buckets(shingles: Column, bands: int, rows_per_band: int) -> Column:
+    """The bucket of each band of a text's MinHash signature: a hash of the
+    ``rows_per_band`` smallest seeded hashes that belong to the band."""
+    seeds = F.array(*[F.lit(i) for i in range(bands * rows_per_band)])
+    minima = F.transform(seeds, lambda seed: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, seed))))
+    return bind(minima, lambda m: F.array(*[
+        F.xxhash64(*[m[b * rows_per_band + r] for r in range(rows_per_band)]) for b in range(bands)
+    ]))
 
-    Each shingle row carries its ``bands * rows_per_band`` seeded hashes as an
-    array; the signature is one aggregation of per-position minima (combined
-    map-side), and a band's bucket hashes its ``rows_per_band`` minima.
-    """
-    n = bands * rows_per_band
-    seeds = F.array(*[F.lit(i) for i in range(n)])
-    hashed = reps.select("text_key", F.explode("shingles").alias("s")).select(
-        "text_key", F.transform(seeds, lambda seed: F.xxhash64(F.col("s"), seed)).alias("h")
-    )
-    sig = hashed.groupBy("text_key").agg(*[F.min(F.col("h")[i]).alias(f"m{i}") for i in range(n)])
-    buckets = F.array(*[
-        F.xxhash64(*[F.col(f"m{b * rows_per_band + r}") for r in range(rows_per_band)]) for b in range(bands)
-    ])
-    return sig.select("text_key", F.posexplode(buckets).alias("band", "bucket"))
+
+def described_texts(docs: DataFrame) -> DataFrame:
+    """(text_key, part, text, ids): the stocks of each text, in parts of about
+    ``COPIES_AT_ONCE``, so that no row grows with the copies of a text."""
+    text = F.array_join(lower_words(F.col("about")), " ")
+    keyed = docs.select("stock_id", text.alias("text")).withColumn("text_key", F.sha2("text", 256))
+    copied = keyed.groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > COPIES_AT_ONCE)
+    part = F.pmod(F.xxhash64("stock_id"), F.ceil(F.col("n") / COPIES_AT_ONCE))
+    parted = keyed.join(copied, "text_key", "left").withColumn("part", F.coalesce(part, F.lit(0)))
+    # Hashing takes far longer than its few bytes suggest, so it keeps all partitions.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parted.repartition(tasks, "text_key", "part").groupBy("text_key", "part").agg(F.first("text").alias("text"), F.collect_list("stock_id").alias("ids"))
 
 
 def near_duplicates(docs: DataFrame, min_similarity: float = 0.7, bands: int = BANDS,
                     rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Pairs (stock_a < stock_b) of (stock_id, about) rows whose shingle sets
     have Jaccard similarity of at least ``min_similarity``, with that similarity."""
-    shingled = docs.select("stock_id", word_shingles(F.col("about")).alias("shingles")).withColumn(
-        "text_key", F.sha2(F.array_join(F.array_sort("shingles"), "\u0001"), 256)
-    )
-    shingled = materialize(shingled, "shingles")
-    reps = shingled.groupBy("text_key").agg(F.first("shingles").alias("shingles"))
-    banded = band_buckets(reps, bands, rows_per_band)
+    shingled = described_texts(docs).withColumn("shingles", word_shingles(F.col("text")))
+    texts = materialize(shingled.select(
+        F.struct("text_key", "part").alias("key"), "ids",
+        F.transform("shingles", lambda s: F.xxhash64(s)).alias("hashes"),
+        band_buckets(F.col("shingles"), bands, rows_per_band).alias("buckets"),
+    ), "described-texts")
+    banded = texts.select("*", F.posexplode("buckets").alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-               & (F.col("a.text_key") < F.col("b.text_key")))
-        .select(F.col("a.text_key").alias("ka"), F.col("b.text_key").alias("kb"))
-        .distinct()
-    )
-    sa = reps.select(F.col("text_key").alias("ka"), F.col("shingles").alias("sa"))
-    sb = reps.select(F.col("text_key").alias("kb"), F.col("shingles").alias("sb"))
-    scored = candidates.join(sa, "ka").join(sb, "kb").select(
-        "ka", "kb",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("j"),
+    met = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+                 & (F.col("a.key") <= F.col("b.key")))
+    # Texts that meet in several bands are compared in the first of them only.
+    agree = F.zip_with("a.buckets", "b.buckets", lambda x, y: x == y)
+    shared = F.size(F.array_intersect("a.hashes", "b.hashes"))
+    scored = met.filter(F.array_position(agree, True) == F.col("a.band") + 1).select(
+        F.col("a.ids").alias("ids_a"), F.col("b.ids").alias("ids_b"), (F.col("a.key") == F.col("b.key")).alias("same"),
+        (shared / (F.size("a.hashes") + F.size("b.hashes") - shared)).alias("j"),
     ).filter(F.col("j") >= min_similarity)
-    members = shingled.select("text_key", "stock_id")
-    ma = members.select(F.col("text_key").alias("ka"), F.col("stock_id").alias("ia"))
-    mb = members.select(F.col("text_key").alias("kb"), F.col("stock_id").alias("ib"))
-    across = scored.join(ma, "ka").join(mb, "kb").select(
+    pairs = scored.select("ids_b", "same", "j", F.explode("ids_a").alias("ia")).select(
+        "ia", "same", "j", F.explode("ids_b").alias("ib")
+    ).filter(~F.col("same") | (F.col("ia") < F.col("ib")))
+    return pairs.select(
         F.least("ia", "ib").alias("stock_a"), F.greatest("ia", "ib").alias("stock_b"), F.col("j").alias("est_similarity")
     )
-    copies = ma.join(mb, F.col("ka") == F.col("kb")).filter(F.col("ia") < F.col("ib")).select(
-        F.col("ia").alias("stock_a"), F.col("ib").alias("stock_b"), F.lit(1.0).alias("est_similarity")
-    )
-    return across.unionByName(copies)
