@@ -259,7 +259,9 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
     paths = StreamPaths(out_root)
     cur_log = paths.log(spark, "current")
     decisions, facts_log, pages_log = (paths.log(spark, n) for n in ("decisions", "facts", "pages"))
-    stale_ids = stale.select("stock_id")
+    # Narrow tables that pick pages are written first: Spark then knows how small they are,
+    # and sends them to the pages instead of moving page texts to them.
+    stale_ids = materialize(stale.select("stock_id"), "stale")
     src = landing_stream(spark, landing_dir, "fetch_responses", files_per_batch)
     src = src.filter(F.col("basis").isin(*responses.BASES)).join(stale_ids, "stock_id", "left_semi")
 
@@ -267,12 +269,13 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
         cur_log.merge_slices(batch_id, responses.current_responses)
         cur_log.write(responses.current_responses(batch), batch_id)
         landed = cur_log.read()
-        touched = landed.filter(F.col("batch_id") == batch_id).select("stock_id").distinct()
-        current = responses.current_responses(landed.join(touched, "stock_id", "left_semi"))
+        touched = materialize(landed.filter(F.col("batch_id") == batch_id).select("stock_id").distinct(), "touched")
+        # Parsing, the choice and the saved pages all read the current pages, whose texts move only once.
+        current = materialize(responses.current_responses(landed, only=touched), "current")
         parsed = html.parse_statement_pages(current.filter("usable"), statements.PAGE_KEYS)
         # Decisions, facts and pages all read the parsed pages, so these are written once.
         judged = materialize(statements.with_spine(statements.analyze_sections(parsed, as_of)), "judged")
-        choice = responses.choose_basis(touched, current, statements.page_verdicts(judged))
+        choice = materialize(responses.choose_basis(touched, current, statements.page_verdicts(judged)), "choice")
         chosen = judged.join(choice.filter(F.col("basis").isNotNull()).select("stock_id", "basis"),
                              statements.PAGE_KEYS, "left_semi")
         reason = F.coalesce(F.col("c.reason"), F.col("j.label_problem"))
@@ -281,7 +284,7 @@ def fundamentals_refresh_stream(spark: SparkSession, landing_dir: str, stale: Da
         ).select("stock_id", "c.basis", reason.alias("reason"))
         decisions.write(decided, batch_id)
         facts_log.write(statements.page_facts(chosen), batch_id)
-        keep = chosen.filter(statements.yields_facts()).select(*statements.PAGE_KEYS)
+        keep = materialize(chosen.filter(statements.yields_facts()).select(*statements.PAGE_KEYS), "saved")
         pages_log.write(current.join(keep, statements.PAGE_KEYS, "left_semi").select("stock_id", "html"), batch_id)
 
     run(src.writeStream.foreachBatch(apply), paths.checkpoint)

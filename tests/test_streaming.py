@@ -45,3 +45,22 @@ def test_status_windows_drop_late_rows(spark):
            for r in jobs.fetch_status_windows_stream(spark, landing, out).collect()}
     assert got == {(T0, 200): (2, 2)}
     assert jobs.late_rows_table(spark, out).count() == 1
+
+
+def test_refresh_moves_page_texts_once(spark, monkeypatch):
+    landing = new_output_dir(spark, "test-landing")
+    land(spark, landing, [row(1, "consolidated", 200, "<p>no tables</p>", 5, 5)])
+    plans = []
+    parse = jobs.html.parse_statement_pages
+
+    def watched(pages, keys):
+        plans.append(pages._jdf.queryExecution().optimizedPlan().toString())
+        return parse(pages, keys)
+
+    monkeypatch.setattr(jobs.html, "parse_statement_pages", watched)
+    stale = spark.createDataFrame([(1,), (2,)], "stock_id long")
+    stored = spark.createDataFrame([], jobs.SCHEMAS["yearly_financials"])
+    out = new_output_dir(spark, "test-refresh")
+    assert jobs.fundamentals_refresh_stream(spark, landing, stale, stored, "2026-12-02 00:00:00", out).count() == 0
+    # The pages come from a written table, so no later step selects them again.
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Join" not in plans[0]
